@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import analytics, reports, summaries
+from marketlens.operators import chains
+from marketlens.plans import analytics, reports, sketches, summaries, workload
 from marketlens.sources.tables import read_table
 
 
@@ -166,3 +167,78 @@ def undelivered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_sellers(spark: SparkSession, tables_dir: str, limit: int | None = 10) -> DataFrame:
     """Sellers with the most item revenue."""
     return reports.top_sellers(*_t(spark, tables_dir, "order_items", "sellers"), limit=limit)
+
+
+# ---------------------------------------------------------------- workload logs
+
+
+def dedupe_query_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statement log with repeated lines removed."""
+    return workload.dedupe_query_log(read_table(spark, tables_dir, "query_log"))
+
+
+def statement_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-statement execution totals."""
+    return workload.statement_stats(read_table(spark, tables_dir, "query_log"))
+
+
+def slowest_queries(spark: SparkSession, tables_dir: str, limit: int | None = 10) -> DataFrame:
+    """Statements with the highest mean time."""
+    return workload.slowest_queries(statement_stats(spark, tables_dir), limit=limit)
+
+
+def most_called_queries(spark: SparkSession, tables_dir: str, limit: int | None = 10) -> DataFrame:
+    """Most frequently executed statements."""
+    return workload.most_called_queries(statement_stats(spark, tables_dir), limit=limit)
+
+
+def io_heavy_queries(spark: SparkSession, tables_dir: str, limit: int | None = 10) -> DataFrame:
+    """Statements reading the most blocks from disk."""
+    return workload.io_heavy_queries(statement_stats(spark, tables_dir), limit=limit)
+
+
+def cache_hit_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cache hit ratio per table and per database."""
+    return workload.cache_hit_ratio(read_table(spark, tables_dir, "query_log"))
+
+
+def statement_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 execution time per statement."""
+    return workload.statement_latency_percentiles(read_table(spark, tables_dir, "query_log"))
+
+
+def active_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-idle sessions at each sample, longest-running first."""
+    return workload.active_sessions(read_table(spark, tables_dir, "session_log"))
+
+
+def long_running_queries(spark: SparkSession, tables_dir: str, seconds: float = 5) -> DataFrame:
+    """Active statements running longer than ``seconds`` when sampled."""
+    return workload.long_running_queries(read_table(spark, tables_dir, "session_log"), seconds)
+
+
+def blocking_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting sessions paired with their direct blockers."""
+    return workload.blocking_pairs(read_table(spark, tables_dir, "session_log"))
+
+
+def root_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heads of the blocking chains of every blocked session."""
+    return chains.root_blockers(workload.blocking_edges(read_table(spark, tables_dir, "session_log")))
+
+
+def connection_usage(spark: SparkSession, tables_dir: str, datname: str = "shop") -> DataFrame:
+    """Sessions by state per sample of one database, beside the connection limit."""
+    return workload.connection_usage(read_table(spark, tables_dir, "session_log"), datname)
+
+
+def health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily health checks per server."""
+    return workload.health_report(
+        read_table(spark, tables_dir, "query_log"), read_table(spark, tables_dir, "session_log")
+    )
+
+
+def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct buying persons per month."""
+    return sketches.approx_monthly_customers(*_t(spark, tables_dir, "orders", "customers"))
