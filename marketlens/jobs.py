@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import chains
+from marketlens.operators import chains, quality
 from marketlens.plans import analytics, reports, sketches, summaries, workload
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import SHOP_TABLES, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -242,3 +242,48 @@ def health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct buying persons per month."""
     return sketches.approx_monthly_customers(*_t(spark, tables_dir, "orders", "customers"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _shop(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations per declared rule over the raw shop tables."""
+    return quality.quality_report(_shop(spark, tables_dir, *SHOP_TABLES))
+
+
+def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with NULL in a NOT NULL column."""
+    return quality.null_violations(_shop(spark, tables_dir, *quality.NOT_NULL))
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary-key values occurring more than once."""
+    return quality.duplicate_keys(_shop(spark, tables_dir, *quality.PRIMARY_KEYS))
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign-key values without a parent."""
+    names = {t for fk in quality.FOREIGN_KEYS for t in (fk[0], fk[2])}
+    return quality.orphan_references(_shop(spark, tables_dir, *sorted(names)))
+
+
+def review_score_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews with a score outside 1..5."""
+    return quality.review_score_violations(read_table(spark, tables_dir, "order_reviews"))
+
+
+def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that do not fit their declared types."""
+    names = ("customers", "sellers", "products", "orders", "order_items", "order_payments",
+             "geolocation", "product_categories")
+    return quality.type_violations(_shop(spark, tables_dir, *names))
+
+
+def null_unknown_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with unknown categories set to NULL."""
+    return quality.null_unknown_categories(*_t(spark, tables_dir, "products", "product_categories"))

@@ -7,6 +7,8 @@ columns a job selects and the filters it applies reach the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -86,6 +88,11 @@ ID_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of a table, in file order."""
+    return [part.split()[0] for part in re.split(r",\s*(?![^()]*\))", SCHEMAS[name])]
+
+
 def schema(name: str) -> StructType:
     """The declared schema of a table."""
     return StructType.fromDDL(SCHEMAS[name])
