@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import chains, quality
+from marketlens.operators import chains, layout, quality
+from marketlens.operators.ranking import SortKey
 from marketlens.plans import analytics, reports, sketches, summaries, workload
-from marketlens.sources.tables import SHOP_TABLES, read_table
+from marketlens.session import run_dir
+from marketlens.sources import fs
+from marketlens.sources.tables import SCHEMAS, SHOP_TABLES, read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -287,3 +290,140 @@ def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_unknown_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with unknown categories set to NULL."""
     return quality.null_unknown_categories(*_t(spark, tables_dir, "products", "product_categories"))
+
+
+# ---------------------------------------------------------------- table layout
+
+ORDER_COLUMNS = [
+    "order_id", "customer_id", "status", "purchase_timestamp", "approved_at",
+    "delivered_carrier_date", "delivered_customer_date", "estimated_delivery_date",
+]
+
+
+def _record_metrics(spark: SparkSession, path: str, rows: list[tuple[str, int]]) -> None:
+    """Keep scan measurements beside a rewritten table (``_`` folders are not table data)."""
+    spark.createDataFrame(rows, "measure string, rows_scanned bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{path}/_scan_metrics")
+
+
+def partition_orders_by_year(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Copy all orders into a table partitioned by purchase year (2016-2019 and default)."""
+    path = out or f"{run_dir(spark, 'orders_by_year')}/orders_partitioned"
+    return layout.partition_by_year(read_table(spark, tables_dir, "orders"), "purchase_timestamp", path)
+
+
+def partitioned_range_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    lo: str = "2017-11-01 00:00:00",
+    hi: str = "2017-12-01 00:00:00",
+    out: str | None = None,
+) -> DataFrame:
+    """Orders in ``[lo, hi)`` read from the year-partitioned copy, touching only the
+    partitions that can hold them."""
+    path = out or f"{run_dir(spark, 'orders_by_year')}/orders_partitioned"
+    if not fs.exists(spark, path):
+        partition_orders_by_year(spark, tables_dir, path)
+    return layout.partition_scan(spark, path, SCHEMAS["orders"], "purchase_timestamp", lo, hi)
+
+
+def partition_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Rows and bytes per partition of the year-partitioned orders copy."""
+    path = out or f"{run_dir(spark, 'orders_by_year')}/orders_partitioned"
+    if not fs.exists(spark, path):
+        partition_orders_by_year(spark, tables_dir, path)
+    return layout.partition_report(spark, path)
+
+
+def _month_filter(df: DataFrame, with_date: bool) -> DataFrame:
+    lo, hi = "2017-11-01", "2017-12-01"
+    ts = F.col("purchase_timestamp")
+    cond = (ts >= F.lit(f"{lo} 00:00:00").cast("timestamp_ntz")) & (
+        ts < F.lit(f"{hi} 00:00:00").cast("timestamp_ntz")
+    )
+    if with_date:
+        d = F.col("purchase_date")
+        cond = cond & (d >= F.lit(lo).cast("date")) & (d < F.lit(hi).cast("date"))
+    return df.where(cond)
+
+
+def cluster_orders_by_time(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Rewrite orders laid out by purchase time; records rows scanned by a one-month read
+    before and after."""
+    path = out or f"{run_dir(spark, 'orders_by_time')}/orders"
+    orders = read_table(spark, tables_dir, "orders")
+    stored = layout.cluster_by_time(orders, "purchase_timestamp", path)
+    before = layout.rows_scanned(_month_filter(orders, with_date=False))
+    after = layout.rows_scanned(_month_filter(stored, with_date=True))
+    _record_metrics(spark, path, [("one_month_before", before), ("one_month_after", after)])
+    return stored
+
+
+def cluster_by_lookup_key(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Rewrite customers (one copy per id key) and geolocation (by zip prefix) for point
+    lookups; records rows scanned by one lookup before and after.  Returns the customer_id
+    copy and the geolocation copy, tagged by ``source_table``."""
+    root = out or run_dir(spark, "lookup_layout")
+    customers, geo = _t(spark, tables_dir, "customers", "geolocation")
+    copies = {
+        "customer_id": layout.cluster_by_key(customers, "customer_id", f"{root}/customers_by_customer_id"),
+        "customer_unique_id": layout.cluster_by_key(
+            customers, "customer_unique_id", f"{root}/customers_by_customer_unique_id"
+        ),
+        "zip_code_prefix": layout.cluster_by_key(geo, "zip_code_prefix", f"{root}/geolocation_by_zip"),
+    }
+    sources = {"customer_id": customers, "customer_unique_id": customers, "zip_code_prefix": geo}
+    metrics = []
+    for key, copy in copies.items():
+        probe = sources[key].select(key).where(F.col(key).isNotNull()).orderBy(key).first()[0]
+        metrics.append((f"{key}_before", layout.rows_scanned(sources[key].where(F.col(key) == probe))))
+        metrics.append((f"{key}_after", layout.rows_scanned(copy.where(F.col(key) == probe))))
+    _record_metrics(spark, root, metrics)
+    c = copies["customer_id"].select(
+        F.lit("customers").alias("source_table"), "customer_id", "customer_unique_id",
+        "zip_code_prefix", "city", "state",
+        F.lit(None).cast("string").alias("latitude"), F.lit(None).cast("string").alias("longitude"),
+    )
+    g = copies["zip_code_prefix"].select(
+        F.lit("geolocation").alias("source_table"),
+        F.lit(None).cast("string").alias("customer_id"),
+        F.lit(None).cast("string").alias("customer_unique_id"),
+        "zip_code_prefix", "city", "state",
+        F.col("latitude").cast("string").alias("latitude"),
+        F.col("longitude").cast("string").alias("longitude"),
+    )
+    return c.unionByName(g)
+
+
+def bucket_for_join(
+    spark: SparkSession, tables_dir: str, buckets: int | None = None, out: str | None = None
+) -> DataFrame:
+    """Store orders and items bucketed and sorted on order_id, and join the stored copies
+    (the join needs no exchange)."""
+    root = out or run_dir(spark, "bucketed")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders, items = _t(spark, tables_dir, "orders", "order_items")
+    suffix = root.rstrip("/").rsplit("-", 1)[-1]
+    stored = layout.bucket_tables({"orders": orders, "order_items": items}, "order_id", n, root, suffix)
+    o = stored["orders"].select("order_id", "status", "purchase_timestamp")
+    i = stored["order_items"].select(
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
+    )
+    return o.join(i, "order_id")
+
+
+def undelivered_orders_copy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stored copy of undelivered orders, newest first, with positions; rebuilt on each run."""
+    path = out or f"{run_dir(spark, 'undelivered')}/orders"
+    orders = read_table(spark, tables_dir, "orders")
+    rows = orders.where(F.col("status") != "delivered").select(
+        "order_id", "customer_id", "status", "purchase_timestamp"
+    )
+    return layout.filtered_copy(rows, path, [SortKey("purchase_timestamp", descending=True)], "order_id")
+
+
+def column_profile(spark: SparkSession, tables_dir: str, table: str = "orders") -> DataFrame:
+    """Per-column null and distinct counts, minimum and maximum of a stored table."""
+    name = f"profile_{table}_{run_dir(spark, 'p').rsplit('-', 1)[-1]}"
+    return layout.column_profile(spark, table_path(tables_dir, table), name)

@@ -30,7 +30,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 ROWS_PER_BUCKET = 2_000_000
 OVERSAMPLE = 40
@@ -51,6 +51,11 @@ def _numeric_key(df: DataFrame, key: SortKey) -> tuple[Column, Column]:
     if isinstance(dtype, (TimestampNTZType, TimestampType, DateType)):
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         c = (c.cast("timestamp_ntz") - epoch).cast("decimal(20,6)")
+    if isinstance(dtype, StringType):
+        if key.descending:
+            raise ValueError("descending text keys are not supported; order by a number")
+        flag = F.when(F.col(key.column).isNull(), 1).otherwise(0)
+        return flag, F.coalesce(c, F.lit(""))
     if key.descending:
         flag = F.when(F.col(key.column).isNull(), 0).otherwise(1)
         value = -F.coalesce(c, F.lit(0))
