@@ -7,14 +7,14 @@ cluster's shared folder (:func:`marketlens.session.run_dir`) unless one is given
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import chains, layout, quality
 from marketlens.operators.ranking import SortKey
-from marketlens.plans import analytics, reports, sketches, summaries, workload
+from marketlens.plans import analytics, reports, sketches, store, summaries, workload
 from marketlens.session import run_dir
-from marketlens.sources import fs
+from marketlens.sources import fs, snapshot
 from marketlens.sources.tables import SCHEMAS, SHOP_TABLES, read_table, table_path
 
 
@@ -427,3 +427,97 @@ def column_profile(spark: SparkSession, tables_dir: str, table: str = "orders")
     """Per-column null and distinct counts, minimum and maximum of a stored table."""
     name = f"profile_{table}_{run_dir(spark, 'p').rsplit('-', 1)[-1]}"
     return layout.column_profile(spark, table_path(tables_dir, table), name)
+
+
+# ---------------------------------------------------------------- stored summaries
+
+SUMMARY_KEYS = {"monthly_sales": ["month"], "category_revenue": ["category"], "seller_performance": ["seller_id"]}
+
+
+def _summary_builders(spark: SparkSession, tables_dir: str) -> dict:
+    return {
+        "monthly_sales": lambda: monthly_sales(spark, tables_dir),
+        "category_revenue": lambda: category_revenue(spark, tables_dir),
+        "seller_performance": lambda: seller_performance(spark, tables_dir),
+    }
+
+
+def materialize_summaries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the three summaries once each, keys enforced; already published ones are kept."""
+    root = root or run_dir(spark, "summaries")
+    rows = []
+    for name, build in _summary_builders(spark, tables_dir).items():
+        n, ok = store.materialize(spark, root, name, build, SUMMARY_KEYS[name])
+        rows.append((name, n, ok))
+    return spark.createDataFrame(rows, "summary_name string, rows_stored bigint, published boolean")
+
+
+def refresh_summaries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Recompute every stored summary as a new version and switch readers to it when its
+    key holds (summaries are first stored if the store is new)."""
+    root = root or run_dir(spark, "summaries")
+    builders = _summary_builders(spark, tables_dir)
+    for name, build in builders.items():
+        store.materialize(spark, root, name, build, SUMMARY_KEYS[name])
+    rows = []
+    for name, build in builders.items():
+        version, n, ok = store.refresh(spark, root, name, build, SUMMARY_KEYS[name])
+        rows.append((name, version, n, ok))
+    return spark.createDataFrame(
+        rows, "summary_name string, version bigint, rows_stored bigint, published boolean"
+    )
+
+
+def summary_preview(spark: SparkSession, tables_dir: str, root: str | None = None, limit: int = 5) -> DataFrame:
+    """The first rows of stored summaries: earliest months of monthly_sales and the sellers
+    of seller_performance with the highest revenue."""
+    root = root or run_dir(spark, "summaries")
+    builders = _summary_builders(spark, tables_dir)
+    for name in ("monthly_sales", "seller_performance"):
+        store.materialize(spark, root, name, builders[name], SUMMARY_KEYS[name])
+    months = store.read_summary(spark, root, "monthly_sales").orderBy("month").limit(limit)
+    sellers = (
+        store.read_summary(spark, root, "seller_performance")
+        .orderBy(F.desc_nulls_first("total_revenue"), "seller_id")
+        .limit(limit)
+    )
+    w_month = Window.orderBy("month")
+    w_seller = Window.orderBy(F.desc_nulls_first("total_revenue"), "seller_id")
+    a = months.select(
+        F.lit("monthly_sales").alias("summary_name"),
+        F.date_format("month", "yyyy-MM").alias("entry"),
+        "total_revenue",
+        F.row_number().over(w_month).cast("int").alias("position"),
+    )
+    b = sellers.select(
+        F.lit("seller_performance").alias("summary_name"),
+        F.col("seller_id").alias("entry"),
+        "total_revenue",
+        F.row_number().over(w_seller).cast("int").alias("position"),
+    )
+    return a.unionByName(b)
+
+
+# ---------------------------------------------------------------- snapshots
+
+
+def snapshot_export(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    names: list[str] | None = None,
+    schema_only: bool = False,
+) -> DataFrame:
+    """Compressed, timestamped copy of the shop tables with a manifest written last."""
+    root = root or run_dir(spark, "snapshots")
+    _, manifest = snapshot.snapshot_export(_shop(spark, tables_dir, *SHOP_TABLES), root, names, schema_only)
+    return manifest
+
+
+def snapshot_restore(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Snapshot the shop tables, restore the snapshot into a new database and compare each
+    table with the manifest."""
+    root = root or run_dir(spark, "snapshots")
+    folder, _ = snapshot.snapshot_export(_shop(spark, tables_dir, *SHOP_TABLES), root)
+    database = "restored_" + root.rstrip("/").rsplit("-", 1)[-1]
+    return snapshot.snapshot_restore(spark, folder, f"{root}/restored", database)

@@ -119,18 +119,18 @@ def partition_report(spark: SparkSession, path: str, years=YEARS, label_col: str
 def rows_scanned(df: DataFrame) -> int:
     """Run ``df`` and return the rows its file scans produced after file and row-group
     skipping (Spark's ``numOutputRows`` scan metric)."""
-    df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan()
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = execution.executedPlan()
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.executedPlan()
     total = 0
     leaves = plan.collectLeaves()
     for i in range(leaves.size()):
         node = leaves.apply(i)
-        if "Scan" in node.nodeName():
-            metric = node.metrics().get("numOutputRows")
-            if metric.isDefined():
-                total += int(metric.get().value())
+        metric = node.metrics().get("numOutputRows")
+        if "Scan" in node.nodeName() and metric.isDefined():
+            total += int(metric.get().value())
     return total
 
 
