@@ -14,8 +14,10 @@ from marketlens.operators import chains, layout, quality
 from marketlens.operators.ranking import SortKey
 from marketlens.plans import analytics, reports, sketches, store, summaries, workload
 from marketlens.session import run_dir
-from marketlens.sources import fs, snapshot
-from marketlens.sources.tables import SCHEMAS, SHOP_TABLES, read_table, table_path
+from marketlens.sources import fs, loader, snapshot
+from marketlens.sources.tables import FILE_NAMES, SCHEMAS, SHOP_TABLES, read_table, table_path
+from marketlens.streaming import orders as orders_stream
+from marketlens.streaming import workload as workload_stream
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -521,3 +523,63 @@ def snapshot_restore(spark: SparkSession, tables_dir: str, root: str | None = No
     folder, _ = snapshot.snapshot_export(_shop(spark, tables_dir, *SHOP_TABLES), root)
     database = "restored_" + root.rstrip("/").rsplit("-", 1)[-1]
     return snapshot.snapshot_restore(spark, folder, f"{root}/restored", database)
+
+
+# ---------------------------------------------------------------- loading
+
+
+def load_marketplace(
+    spark: SparkSession, tables_dir: str, out: str | None = None, on_error: str = "quarantine"
+) -> DataFrame:
+    """Load the nine raw shop tables into typed, validated tables (see
+    :mod:`marketlens.sources.loader`)."""
+    out = out or run_dir(spark, "loaded")
+    return loader.load_marketplace(spark, _shop(spark, tables_dir, *SHOP_TABLES), out, on_error)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _file_filter(name: str) -> str:
+    return f"{FILE_NAMES.get(name, name)}.parquet"
+
+
+def order_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the order files of ``tables_dir`` into the orders table until drained."""
+    root = root or run_dir(spark, "order_ingest")
+    q = orders_stream.start_order_ingest(
+        spark, tables_dir, f"{root}/orders", f"{root}/quarantine", f"{root}/_checkpoint",
+        file_filter=_file_filter("orders"),
+    )
+    q.awaitTermination()
+    return orders_stream.read_orders(spark, f"{root}/orders")
+
+
+def statement_stats_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the statement log into per-statement totals until drained."""
+    root = root or run_dir(spark, "statement_stats_stream")
+    q = workload_stream.start_statement_stats(
+        spark, tables_dir, f"{root}/stats", f"{root}/_checkpoint", file_filter=_file_filter("query_log")
+    )
+    q.awaitTermination()
+    return workload_stream.read_results(spark, f"{root}/stats")
+
+
+def hourly_workload_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the statement log into per-server hourly figures until drained."""
+    root = root or run_dir(spark, "hourly_workload_stream")
+    q = workload_stream.start_hourly_workload(
+        spark, tables_dir, f"{root}/hourly", f"{root}/_checkpoint", file_filter=_file_filter("query_log")
+    )
+    q.awaitTermination()
+    return workload_stream.read_results(spark, f"{root}/hourly")
+
+
+def long_running_alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream session samples into long-running statement alerts until drained."""
+    root = root or run_dir(spark, "long_running_alerts")
+    q = workload_stream.start_long_running_alerts(
+        spark, tables_dir, f"{root}/alerts", f"{root}/_checkpoint", file_filter=_file_filter("session_log")
+    )
+    q.awaitTermination()
+    return workload_stream.read_results(spark, f"{root}/alerts", drop_batch=True)
