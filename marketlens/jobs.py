@@ -412,7 +412,9 @@ def bucket_for_join(
     i = stored["order_items"].select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
-    return o.join(i, "order_id")
+    # Both sides share bucketing on order_id: a sort-merge join reads matching buckets
+    # side by side with no exchange at all, whereas a broadcast would ship one table again.
+    return o.join(i.hint("merge"), "order_id")
 
 
 def undelivered_orders_copy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

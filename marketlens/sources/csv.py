@@ -37,9 +37,14 @@ def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, quarantine: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read CSV at ``path`` into ``schema`` by position.  Returns ``(rows, malformed)``:
-    typed rows, and the raw text of records with the wrong number of fields."""
+    typed rows, and the raw text of records with the wrong number of fields.
+
+    With ``quarantine``, malformed records are written there and ``malformed`` reads them
+    back (Spark cannot count raw CSV by its corrupt-record column alone)."""
     raw_schema = ", ".join(f"`{f.name}` string" for f in schema.fields) + f", {CORRUPT} string"
     raw = (
         spark.read.schema(raw_schema)
@@ -58,4 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFr
     malformed = raw.where(F.col(CORRUPT).isNotNull()).select(
         *[f"`{f.name}`" for f in schema.fields], CORRUPT
     )
+    if quarantine:
+        malformed.write.mode("overwrite").parquet(quarantine)
+        malformed = spark.read.parquet(quarantine)
     return rows, malformed
