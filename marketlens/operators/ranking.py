@@ -90,7 +90,7 @@ def add_positions(
     pos_col: str = "position",
     running_sum: str | None = None,
     running_col: str = "running_total",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     total_rows: int | None = None,
 ) -> DataFrame:
     """Add the 0-based global position of each row in the order ``keys, tiebreak``.
@@ -106,7 +106,7 @@ def add_positions(
     keyed = df.withColumns(dict(zip(names, key_cols)))
     kcols = [F.col(c) for c in names]
 
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    n_buckets = max(1, math.ceil(n / (rows_per_bucket or ROWS_PER_BUCKET)))
     if n_buckets == 1:
         bucketed = keyed.withColumn("__bucket", F.lit(0))
     else:

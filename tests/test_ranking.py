@@ -60,3 +60,35 @@ def test_repartitioning_input_changes_nothing(spark):
     a = add_positions(df, [SortKey("amount")], "k", rows_per_bucket=100)
     b = add_positions(df.repartition(7), [SortKey("amount")], "k", rows_per_bucket=100)
     assert sorted(a.select("k", "position").collect()) == sorted(b.select("k", "position").collect())
+
+
+def test_category_rank_with_hot_category_across_buckets(spark, monkeypatch):
+    """Product ids, categories and prices are made up; one category holds most products."""
+    from marketlens.operators import ranking
+    from marketlens.plans.analytics import product_category_rank
+    from marketlens.sources.tables import schema
+
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 40)
+    rnd = random.Random(11)
+    n = 400
+    cats = spark.createDataFrame([("hot", "Hot"), ("cold", None), ("warm", "Warm")], schema("product_categories"))
+    prods = spark.createDataFrame(
+        [(f"p{i:04d}", "hot" if i % 4 else ("cold" if i % 8 else "warm")) + (None,) * 7 for i in range(n)],
+        schema("products"),
+    )
+    items = spark.createDataFrame(
+        [(f"o{i}", 1, f"p{i % n:04d}", "s", None, Decimal(rnd.choice([5, 10, 10, 20, 35])), Decimal(0))
+         for i in range(3 * n)],
+        schema("order_items"),
+    )
+    got = product_category_rank(items, prods, cats, limit=None)
+    rev = items.groupBy("product_id").agg(F.sum("price").alias("r")).join(prods, "product_id")
+    w = Window.partitionBy("category_name").orderBy(F.desc("r"), "product_id")
+    want = rev.select(
+        "product_id",
+        F.rank().over(Window.partitionBy("category_name").orderBy(F.desc("r"))).alias("rk"),
+        F.sum("r").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+    )
+    g = {r["product_id"]: (r["rank_in_category"], r["cumulative_category_revenue"]) for r in got.collect()}
+    e = {r["product_id"]: (r["rk"], r["cum"]) for r in want.collect()}
+    assert g == e
