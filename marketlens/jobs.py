@@ -45,7 +45,8 @@ def cohort_retention(spark: SparkSession, tables_dir: str, limit: int | None = 6
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str, limit: int | None = 30) -> DataFrame:
-    """RFM quintiles and segments, most recent buyers scoring 1 (as first defined)."""
+    """RFM quintiles and segments; recency by last purchase descending (most recent buyers
+    score 1)."""
     return analytics.rfm_segments(
         *_t(spark, tables_dir, "orders", "order_items", "customers"), limit=limit
     )
@@ -305,7 +306,7 @@ ORDER_COLUMNS = [
 def _record_metrics(spark: SparkSession, path: str, rows: list[tuple[str, int]]) -> None:
     """Keep scan measurements beside a rewritten table (``_`` folders are not table data)."""
     spark.createDataFrame(rows, "measure string, rows_scanned bigint").coalesce(1).write.mode(
-        "overwrite"
+        "error"
     ).json(f"{path}/_scan_metrics")
 
 

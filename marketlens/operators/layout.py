@@ -149,7 +149,7 @@ def cluster_by_time(
     (
         out.repartitionByRange(_files_for(n, rows_per_file, min_files), date_col, ts)
         .sortWithinPartitions(date_col, ts)
-        .write.mode("overwrite")
+        .write.mode("error")
         .parquet(path)
     )
     return df.sparkSession.read.schema(out.schema).parquet(path)
@@ -164,7 +164,7 @@ def cluster_by_key(
     (
         df.repartitionByRange(_files_for(n, rows_per_file, min_files), key)
         .sortWithinPartitions(key)
-        .write.mode("overwrite")
+        .write.mode("error")
         .option(f"parquet.bloom.filter.enabled#{key}", "true")
         .parquet(path)
     )
@@ -180,7 +180,7 @@ def bucket_tables(
     for name, df in tables.items():
         table = f"{name}_by_{key}_{suffix}"
         (
-            df.write.mode("overwrite")
+            df.write.mode("error")
             .bucketBy(buckets, key)
             .sortBy(key)
             .option("path", f"{root}/{name}")
@@ -199,7 +199,7 @@ def filtered_copy(df: DataFrame, path: str, order: list[SortKey], tiebreak: str)
     with_id = df.withColumn("__rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ranked = add_positions(with_id, order + [SortKey(tiebreak)], "__rid", pos_col="position")
     ranked = ranked.withColumn("position", (F.col("position") + 1).cast("bigint")).drop("__rid")
-    ranked.orderBy("position").write.mode("overwrite").parquet(path)
+    ranked.orderBy("position").write.mode("error").parquet(path)
     return df.sparkSession.read.schema(ranked.schema).parquet(path)
 
 
@@ -220,7 +220,7 @@ def compact(
     reported.  Files are sized from the input's bytes: ``ceil(bytes / target)`` equal files."""
     before = table_stats(spark, path)
     n = max(1, math.ceil(before["size_bytes"] / target_bytes))
-    spark.read.parquet(path).repartition(n).write.mode("overwrite").parquet(out)
+    spark.read.parquet(path).repartition(n).write.mode("error").parquet(out)
     after = table_stats(spark, out)
     if after["rows"] != before["rows"]:
         raise RuntimeError(f"compacted copy has {after['rows']} rows, input {before['rows']}")

@@ -64,6 +64,6 @@ def read_csv(
         *[f"`{f.name}`" for f in schema.fields], CORRUPT
     )
     if quarantine:
-        malformed.write.mode("overwrite").parquet(quarantine)
+        malformed.write.mode("error").parquet(quarantine)
         malformed = spark.read.parquet(quarantine)
     return rows, malformed

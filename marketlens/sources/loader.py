@@ -14,12 +14,15 @@ Row rules are one pass; the key rules aggregate the keys first and join only dis
 values back.  With ``on_error="fail"`` a table with any rejected row is not loaded at all,
 and its children are checked against that (empty) result.
 
-Each loaded table is written, read back and verified (row count), then a marker records its
-figures.  A restart skips tables that already have a marker.
+Each load attempt of a table is written to its own new folder
+``<out>/<table>/attempt=<id>``, read back and verified (row count); then a marker records the
+figures and the attempt.  A restart skips tables that have a marker and reads the attempt it
+names; a half-written attempt of a stopped run is never read and never removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,20 +85,26 @@ def _marker_dir(out: str) -> str:
     return f"{out}/_loaded"
 
 
-def _done(spark: SparkSession, out: str) -> dict[str, tuple[int, int, int]]:
+def _done(spark: SparkSession, out: str) -> dict[str, tuple[tuple[int, int, int], str]]:
     done = {}
     for name in fs.list_names(spark, _marker_dir(out)):
         table, figures = name.split("=", 1)
-        read, loaded, rejected = (int(x) for x in figures.split("-"))
-        done[table] = (read, loaded, rejected)
+        read, loaded, rejected, attempt = figures.split("-")
+        done[table] = ((int(read), int(loaded), int(rejected)), attempt)
     return done
 
 
+def loaded_path(spark: SparkSession, out: str, table: str) -> str:
+    """Folder of the verified load of ``table`` under ``out``."""
+    return f"{out}/{table}/attempt={_done(spark, out)[table][1]}"
+
+
 def load_marketplace(
     spark: SparkSession, raw: dict[str, DataFrame], out: str, on_error: str = "quarantine"
 ) -> DataFrame:
-    """Load ``raw`` (the nine tables, orders under ``orders``) into ``out/<table>``, with
-    rejected rows and their rule in ``out/_quarantine/<table>``.  Returns one row per table:
+    """Load ``raw`` (the nine tables, orders under ``orders``) into ``out/<table>/attempt=<id>``
+    (see :func:`loaded_path`), with rejected rows and their rule under
+    ``out/_quarantine/<table>``.  Returns one row per table:
     ``table_name, rows_read, rows_loaded, rows_rejected``."""
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error is 'quarantine' or 'fail'")
@@ -106,11 +115,13 @@ def load_marketplace(
     loaded: dict[str, DataFrame] = {}
     report = []
     for table in SHOP_TABLES:
-        target = f"{out}/{table}"
         if table in done:
-            loaded[table] = spark.read.schema(schema(table)).parquet(target)
-            report.append((table, *done[table]))
+            figures, attempt = done[table]
+            loaded[table] = spark.read.schema(schema(table)).parquet(f"{out}/{table}/attempt={attempt}")
+            report.append((table, *figures))
             continue
+        attempt = uuid.uuid4().hex[:12]
+        target = f"{out}/{table}/attempt={attempt}"
         df = _clean(raw[table].select(*schema(table).fieldNames()), table)
         if table == "products" and "product_categories" in loaded:
             df = quality.null_unknown_categories(df, loaded["product_categories"])
@@ -128,12 +139,12 @@ def load_marketplace(
             )
             accepted = accepted.limit(0)
             n_ok = 0
-        accepted.write.mode("overwrite").parquet(target)
-        rejected.write.mode("overwrite").parquet(f"{out}/_quarantine/{table}")
+        accepted.write.mode("error").parquet(target)
+        rejected.write.mode("error").parquet(f"{out}/_quarantine/{table}/attempt={attempt}")
         stored = spark.read.schema(schema(table)).parquet(target)
         if stored.count() != n_ok:
             raise RuntimeError(f"{table}: stored rows differ from accepted rows")
-        fs.touch(spark, f"{_marker_dir(out)}/{table}={n_read}-{n_ok}-{n_read - n_ok}")
+        fs.touch(spark, f"{_marker_dir(out)}/{table}={n_read}-{n_ok}-{n_read - n_ok}-{attempt}")
         loaded[table] = stored
         report.append((table, n_read, n_ok, n_read - n_ok))
     return spark.createDataFrame(report, REPORT_SCHEMA)

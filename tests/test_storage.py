@@ -16,8 +16,12 @@ from tests.conftest import as_rows
 
 
 def test_failed_refresh_keeps_old_version(spark, scratch):
-    good = lambda: spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    bad = lambda: spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
+    def good():
+        return spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+
+    def bad():
+        return spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
+
     assert store.materialize(spark, scratch, "s", good, ["k"]) == (2, True)
     assert store.materialize(spark, scratch, "s", bad, ["k"]) == (2, True)
     version, rows, ok = store.refresh(spark, scratch, "s", bad, ["k"])
@@ -65,6 +69,7 @@ def test_csv_round_trip_keeps_text(spark, scratch):
 
 def test_csv_sets_aside_short_and_long_records(spark, scratch):
     path = f"{scratch}/bad.csv"
+    # made-up records, two of them deliberately malformed (too few and too many fields)
     with open(path, "w") as fh:
         fh.write("a,b,c,d,e,f,g\nr1,o1,5,,x,,\nr2,o2\nr3,o3,1,t,m,,,extra\n")
     got, malformed = read_csv(spark, path, schema("order_reviews"), f"{scratch}/q")
@@ -77,6 +82,7 @@ def test_loader_rejects_each_rule(spark, scratch):
         fields = schema(name).fieldNames()
         return spark.createDataFrame([tuple(r) + (None,) * (len(fields) - len(r)) for r in rows], schema(name))
 
+    # made-up ids and rows, each breaking one declared rule
     ok_id = "a" * 32
     raw = {
         "product_categories": df("product_categories", [("casa", "home")]),
@@ -102,11 +108,12 @@ def test_loader_rejects_each_rule(spark, scratch):
     assert report["order_reviews"]["rows_loaded"] == 1
     assert report["geolocation"]["rows_loaded"] == 2
     assert report["products"]["rows_loaded"] == 2
-    products = spark.read.parquet(f"{scratch}/products")
+    products = spark.read.parquet(loader.loaded_path(spark, scratch, "products"))
     assert products.where(F.col("category_name").isNull()).count() == 1
-    customers = spark.read.parquet(f"{scratch}/customers").collect()
+    customers = spark.read.parquet(loader.loaded_path(spark, scratch, "customers")).collect()
     assert customers[0]["zip_code_prefix"] == "01001" and customers[0]["city"] == "são paulo"
     rules = {r["_rule"] for r in spark.read.parquet(f"{scratch}/_quarantine/order_items").collect()}
+    assert rules
     assert rules == {"foreign_key:seller_id", "primary_key"}
     again = {r["table_name"]: r for r in loader.load_marketplace(spark, raw, scratch).collect()}
     assert again == report
