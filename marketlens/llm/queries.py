@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import mixing, simhash, vectors
+from marketlens.llm import decontamination, mixing, personal_data, simhash, toxicity, vectors
 
 #: Sources take these weights in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -27,3 +27,22 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of 150 % of all words takes from each document."""
     return mixing.mix(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, share=1.5, most_repeats=2.0)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    return personal_data.personal_data(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    return toxicity.score_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), threshold=0.3
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return decontamination.find_leaks(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
