@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import decontamination, mixing, personal_data, simhash, toxicity, vectors
+from marketlens.llm import (
+    decontamination, mixing, personal_data, repeats, simhash, toxicity, vectors,
+)
 
 #: Sources take these weights in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -46,3 +48,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"))
