@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import (
-    decontamination, mixing, personal_data, repeats, simhash, toxicity, vectors,
+    decontamination,
+    licenses,
+    mixing,
+    personal_data,
+    repeats,
+    simhash,
+    toxicity,
+    url_templates,
+    vectors,
 )
 
 #: Sources take these weights in turn.
@@ -53,3 +61,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     return repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+#: Rules by host and the start of the path; the longest that fits decides.
+URL_RULES = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+    ("allow", "com/fr/"), ("block", "com/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked."""
+    return url_templates.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
