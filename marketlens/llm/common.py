@@ -43,7 +43,7 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
 class WordHashes(dict):
     """Remembers the 64-bit hash of each word; starts afresh before it outgrows memory."""
 
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.LIMIT:

@@ -30,7 +30,7 @@ PREFIXES = (4, 5, 6)
 class Terms(dict):
     """Remembers the hashed features of each word: itself and its beginnings."""
 
-    LIMIT = 500_000
+    LIMIT = 150_000
 
     def __init__(self, used: dict[int, int] | None = None):
         super().__init__()
