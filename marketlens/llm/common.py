@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from marketlens.session import run_dir
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: For jobs that write intermediate tables: shuffle files go as each job ends, which bounds the disk
+#: in use, and Python gets few rows at once, since texts may be long.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 WORD = re.compile(r"\w+")
 
 
@@ -21,23 +26,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts lineage, so that a lost
     executor never repeats the work, and frees the shuffle files behind it."""
     path = run_dir(df.sparkSession, name)
-    with shuffles_freed(df.sparkSession):
+    with frugal(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Jobs inside remove their shuffle files as they end, which bounds the disk in use."""
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """SETTINGS hold for the jobs inside."""
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(CLEANUP)
-        else:
-            spark.conf.set(CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 class WordHashes(dict):
