@@ -7,6 +7,8 @@ cluster's shared folder (:func:`marketlens.session.run_dir`) unless one is given
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -316,6 +318,19 @@ def partition_orders_by_year(spark: SparkSession, tables_dir: str, out: str | No
     return layout.partition_by_year(read_table(spark, tables_dir, "orders"), "purchase_timestamp", path)
 
 
+def _orders_by_year(spark: SparkSession, tables_dir: str, out: str | None) -> str:
+    """Path of a finished year-partitioned copy at ``out`` or, if a run that was stopped left a
+    part of one there, beside it; written first if there is none."""
+    path = first = out or f"{run_dir(spark, 'orders_by_year')}/orders_partitioned"
+    attempt = 1
+    while fs.exists(spark, path) and not fs.exists(spark, f"{path}/{layout.FINISHED}"):
+        attempt += 1
+        path = f"{first}-{attempt}"
+    if not fs.exists(spark, path):
+        partition_orders_by_year(spark, tables_dir, path)
+    return path
+
+
 def partitioned_range_scan(
     spark: SparkSession,
     tables_dir: str,
@@ -325,17 +340,13 @@ def partitioned_range_scan(
 ) -> DataFrame:
     """Orders in ``[lo, hi)`` read from the year-partitioned copy, touching only the
     partitions that can hold them."""
-    path = out or f"{run_dir(spark, 'orders_by_year')}/orders_partitioned"
-    if not fs.exists(spark, path):
-        partition_orders_by_year(spark, tables_dir, path)
+    path = _orders_by_year(spark, tables_dir, out)
     return layout.partition_scan(spark, path, SCHEMAS["orders"], "purchase_timestamp", lo, hi)
 
 
 def partition_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Rows and bytes per partition of the year-partitioned orders copy."""
-    path = out or f"{run_dir(spark, 'orders_by_year')}/orders_partitioned"
-    if not fs.exists(spark, path):
-        partition_orders_by_year(spark, tables_dir, path)
+    path = _orders_by_year(spark, tables_dir, out)
     return layout.partition_report(spark, path)
 
 
@@ -407,7 +418,7 @@ def bucket_for_join(
     root = out or run_dir(spark, "bucketed")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders, items = _t(spark, tables_dir, "orders", "order_items")
-    suffix = root.rstrip("/").rsplit("-", 1)[-1]
+    suffix = uuid.uuid4().hex[:12]
     stored = layout.bucket_tables({"orders": orders, "order_items": items}, "order_id", n, root, suffix)
     o = stored["orders"].select("order_id", "status", "purchase_timestamp")
     i = stored["order_items"].select(
@@ -458,12 +469,10 @@ def materialize_summaries(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def refresh_summaries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Recompute every stored summary as a new version and switch readers to it when its
-    key holds (summaries are first stored if the store is new)."""
+    """Recompute every summary as a new version and switch readers to it when its key holds.
+    In a new store this makes the first version."""
     root = root or run_dir(spark, "summaries")
     builders = _summary_builders(spark, tables_dir)
-    for name, build in builders.items():
-        store.materialize(spark, root, name, build, SUMMARY_KEYS[name])
     rows = []
     for name, build in builders.items():
         version, n, ok = store.refresh(spark, root, name, build, SUMMARY_KEYS[name])
@@ -519,13 +528,20 @@ def snapshot_export(
     return manifest
 
 
-def snapshot_restore(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Snapshot the shop tables, restore the snapshot into a new database and compare each
-    table with the manifest."""
+def snapshot_restore(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    folder: str | None = None,
+    names: list[str] | None = None,
+) -> DataFrame:
+    """Restore a snapshot, or the tables ``names`` of it, into a new database and compare each
+    with the manifest.  ``folder`` is an existing snapshot; without it one is taken first."""
     root = root or run_dir(spark, "snapshots")
-    folder, _ = snapshot.snapshot_export(_shop(spark, tables_dir, *SHOP_TABLES), root)
-    database = "restored_" + root.rstrip("/").rsplit("-", 1)[-1]
-    return snapshot.snapshot_restore(spark, folder, f"{root}/restored", database)
+    if folder is None:
+        folder, _ = snapshot.snapshot_export(_shop(spark, tables_dir, *SHOP_TABLES), root, names)
+    run = uuid.uuid4().hex[:12]
+    return snapshot.snapshot_restore(spark, folder, f"{root}/restored_{run}", f"restored_{run}", names)
 
 
 # ---------------------------------------------------------------- loading
@@ -543,16 +559,23 @@ def load_marketplace(
 # ---------------------------------------------------------------- streams
 
 
-def _file_filter(name: str) -> str:
-    return f"{FILE_NAMES.get(name, name)}.parquet"
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from.  A table stored as a folder is streamed
+    from there; one stored as a single file is picked out of ``tables_dir``, as streams only
+    read folders."""
+    path = table_path(tables_dir, name)
+    if fs.is_folder(spark, path):
+        return path, "*.parquet"
+    return tables_dir, f"{FILE_NAMES.get(name, name)}.parquet"
 
 
 def order_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the order files of ``tables_dir`` into the orders table until drained."""
     root = root or run_dir(spark, "order_ingest")
+    source, pattern = _stream_source(spark, tables_dir, "orders")
     q = orders_stream.start_order_ingest(
-        spark, tables_dir, f"{root}/orders", f"{root}/quarantine", f"{root}/_checkpoint",
-        file_filter=_file_filter("orders"),
+        spark, source, f"{root}/orders", f"{root}/quarantine", f"{root}/_checkpoint",
+        file_filter=pattern,
     )
     q.awaitTermination()
     return orders_stream.read_orders(spark, f"{root}/orders")
@@ -561,8 +584,9 @@ def order_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None =
 def statement_stats_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the statement log into per-statement totals until drained."""
     root = root or run_dir(spark, "statement_stats_stream")
+    source, pattern = _stream_source(spark, tables_dir, "query_log")
     q = workload_stream.start_statement_stats(
-        spark, tables_dir, f"{root}/stats", f"{root}/_checkpoint", file_filter=_file_filter("query_log")
+        spark, source, f"{root}/stats", f"{root}/_checkpoint", file_filter=pattern
     )
     q.awaitTermination()
     return workload_stream.read_results(spark, f"{root}/stats")
@@ -571,8 +595,9 @@ def statement_stats_stream(spark: SparkSession, tables_dir: str, root: str | Non
 def hourly_workload_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the statement log into per-server hourly figures until drained."""
     root = root or run_dir(spark, "hourly_workload_stream")
+    source, pattern = _stream_source(spark, tables_dir, "query_log")
     q = workload_stream.start_hourly_workload(
-        spark, tables_dir, f"{root}/hourly", f"{root}/_checkpoint", file_filter=_file_filter("query_log")
+        spark, source, f"{root}/hourly", f"{root}/_checkpoint", file_filter=pattern
     )
     q.awaitTermination()
     return workload_stream.read_results(spark, f"{root}/hourly")
@@ -581,8 +606,9 @@ def hourly_workload_stream(spark: SparkSession, tables_dir: str, root: str | Non
 def long_running_alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream session samples into long-running statement alerts until drained."""
     root = root or run_dir(spark, "long_running_alerts")
+    source, pattern = _stream_source(spark, tables_dir, "session_log")
     q = workload_stream.start_long_running_alerts(
-        spark, tables_dir, f"{root}/alerts", f"{root}/_checkpoint", file_filter=_file_filter("session_log")
+        spark, source, f"{root}/alerts", f"{root}/_checkpoint", file_filter=pattern
     )
     q.awaitTermination()
     return workload_stream.read_results(spark, f"{root}/alerts", drop_batch=True)

@@ -46,6 +46,10 @@ def year_label(ts: str, years=YEARS, prefix: str = "orders_") -> F.Column:
     return expr.otherwise(f"{prefix}default")
 
 
+#: Marks a partitioned copy of which every partition was written.
+FINISHED = "_finished"
+
+
 def partition_labels(years=YEARS, prefix: str = "orders_") -> list[str]:
     return [f"{prefix}{y}" for y in years] + [f"{prefix}default"]
 
@@ -62,6 +66,8 @@ def partition_by_year(
     for label in partition_labels(years):
         if f"{label_col}={label}" not in present:
             df.limit(0).write.mode("append").parquet(f"{path}/{label_col}={label}")
+    if FINISHED not in present:
+        fs.touch(df.sparkSession, f"{path}/{FINISHED}")
     return df.sparkSession.read.schema(labelled.schema).parquet(path)
 
 
@@ -180,7 +186,7 @@ def bucket_tables(
     for name, df in tables.items():
         table = f"{name}_by_{key}_{suffix}"
         (
-            df.write.mode("error")
+            df.repartition(buckets, key).write.mode("error")  # one file per bucket
             .bucketBy(buckets, key)
             .sortBy(key)
             .option("path", f"{root}/{name}")

@@ -4,7 +4,7 @@
 for a few hundred months or categories but not for millions of customers or sellers.  The
 operators here give the same numbers with the work spread over the cluster:
 
-1. Count the rows and pick ``b`` buckets of about ``rows_per_bucket`` rows each.
+1. Take as many buckets ``b`` as the cluster runs tasks at once (or as ``rows_per_bucket`` asks).
 2. Sample the sort keys (a bounded sample, ``b * oversample`` rows) and take ``b - 1``
    boundary tuples from it.  The boundaries become a literal bucket expression (a balanced
    tree of comparisons), so a bucket is a pure function of the row and stays the same when a
@@ -32,7 +32,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-ROWS_PER_BUCKET = 2_000_000
 OVERSAMPLE = 40
 
 
@@ -106,18 +105,17 @@ def add_positions(
     keyed = df.withColumns(dict(zip(names, key_cols)))
     kcols = [F.col(c) for c in names]
 
-    n_buckets = max(1, math.ceil(n / (rows_per_bucket or ROWS_PER_BUCKET)))
-    if n_buckets == 1:
-        bucketed = keyed.withColumn("__bucket", F.lit(0))
-    else:
-        fraction = min(1.0, n_buckets * OVERSAMPLE / max(n, 1))
-        sample = sorted(
-            tuple(r) for r in keyed.sample(fraction=fraction, seed=17).select(*names).collect()
-        )
-        step = len(sample) / n_buckets
-        picks = {sample[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(sample)}
-        bounds = sorted(picks)
-        bucketed = keyed.withColumn("__bucket", _bucket_expr(kcols, bounds, 0, len(bounds)))
+    n_buckets = df.sparkSession.sparkContext.defaultParallelism
+    if rows_per_bucket:
+        n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    fraction = min(1.0, n_buckets * OVERSAMPLE / max(n, 1))
+    sample = sorted(
+        tuple(r) for r in keyed.sample(fraction=fraction, seed=17).select(*names).collect()
+    )
+    step = len(sample) / n_buckets
+    picks = {sample[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(sample)}
+    bounds = sorted(picks)
+    bucketed = keyed.withColumn("__bucket", _bucket_expr(kcols, bounds, 0, len(bounds)))
 
     aggs = [F.count(F.lit(1)).alias("n")]
     if running_sum is not None:

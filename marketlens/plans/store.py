@@ -2,19 +2,19 @@
 
 Layout under a store root, per summary::
 
-    <root>/<name>/v=<k>/              one folder per computed version (Parquet)
-    <root>/<name>/_published/<k>      marker: version k passed its key check
+    <root>/<name>/v=<attempt>/               one folder per attempt (Parquet)
+    <root>/<name>/_published/<k>.<attempt>   marker: that attempt is version k
 
-The published version is the largest ``k`` with a marker.  A refresh writes a new version
+The published version is the largest ``k`` with a marker.  A refresh writes a new attempt
 beside the old ones, checks the key on the written copy, and only then creates its marker;
 creating a file is atomic, so readers see either the old or the new version, never a mix.
-Old versions stay in place for readers that opened them.  A refresh stopped half-way leaves
-a version folder without a marker, which is never read, so exactly one version stays
-published; the next refresh takes a higher number.
+Old versions stay in place for readers that opened them.  A refresh that fails or is stopped
+leaves a folder without a marker, which is never read, and uses up no version number.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -24,24 +24,24 @@ from pyspark.sql import functions as F
 from marketlens.sources import fs
 
 
-def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    return sorted(
-        int(n.split("=", 1)[1]) for n in fs.list_names(spark, f"{root}/{name}") if n.startswith("v=")
-    )
+def _published(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
+    """The published version of a summary and its attempt, or None."""
+    marks = [n.split(".") for n in fs.list_names(spark, f"{root}/{name}/_published")]
+    return max(((int(m[0]), m[1]) for m in marks if len(m) == 2 and m[0].isdigit()), default=None)
 
 
 def published_version(spark: SparkSession, root: str, name: str) -> int | None:
     """The published version of a summary, or None."""
-    marks = [int(n) for n in fs.list_names(spark, f"{root}/{name}/_published") if n.isdigit()]
-    return max(marks) if marks else None
+    found = _published(spark, root, name)
+    return found and found[0]
 
 
 def read_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The published version of a summary; also registered as a temporary view ``name``."""
-    v = published_version(spark, root, name)
-    if v is None:
+    found = _published(spark, root, name)
+    if found is None:
         raise LookupError(f"summary {name} is not published")
-    df = spark.read.parquet(f"{root}/{name}/v={v}")
+    df = spark.read.parquet(f"{root}/{name}/v={found[1]}")
     df.createOrReplaceTempView(name)
     return df
 
@@ -53,15 +53,14 @@ def key_is_unique(df: DataFrame, key: list[str]) -> bool:
 
 
 def _write_version(spark: SparkSession, root: str, name: str, df: DataFrame, key: list[str]) -> tuple[int, int, bool]:
-    existing = _versions(spark, root, name)
-    version = (max(existing) if existing else 0) + 1
-    path = f"{root}/{name}/v={version}"
+    version, attempt = (published_version(spark, root, name) or 0) + 1, uuid.uuid4().hex
+    path = f"{root}/{name}/v={attempt}"
     df.write.mode("error").parquet(path)
     stored = spark.read.parquet(path)
     ok = key_is_unique(stored, key)
     rows = stored.count()
     if ok:
-        fs.touch(spark, f"{root}/{name}/_published/{version}")
+        fs.touch(spark, f"{root}/{name}/_published/{version}.{attempt}")
     return version, rows, ok
 
 

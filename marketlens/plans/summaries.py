@@ -75,7 +75,7 @@ def category_revenue(items: DataFrame, products: DataFrame, categories: DataFram
     """Revenue per product category: one row per (English name, original name) pair,
     labelled with the English name where there is one.  Uncategorized products form a NULL
     row; two originals sharing a translation give two rows with the same label."""
-    i = items_view(items, "order_id", "product_id", "seller_id", "price", key="product_id")
+    i = items_view(items, "order_id", "product_id", "seller_id", "price")
     prod = trim_ids(products.select("product_id", "category_name"), "products")
     cats = categories.select("category_name", "category_name_english")
     joined = i.join(prod, "product_id").join(cats, "category_name", "left")

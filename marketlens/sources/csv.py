@@ -6,10 +6,11 @@
 * An unquoted empty field is NULL; a quoted empty field ``""`` is the empty string.  (The
   reader's NULL marker is set to a character that never occurs, so only truly empty fields
   become NULL.)
-* Records with too few or too many fields are set aside, not returned.
+* Records with too few or too many fields, or with a value that does not fit its column's type,
+  are set aside, not returned.
 
-Multi-line records cannot be split inside a file, so each file is read by one task; deliver
-large tables as many files.
+Multi-line records cannot be split inside a file, so each such file is read by one task; tables
+without free text need no ``multi_line`` and are split.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.session import run_dir
+
 CORRUPT = "_corrupt_record"
 _NEVER = "\u0000"
 
@@ -38,18 +41,19 @@ def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, quarantine: str | None = None
+    spark: SparkSession, path: str, schema: StructType, parsed: str | None = None, multi_line: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Read CSV at ``path`` into ``schema`` by position.  Returns ``(rows, malformed)``:
-    typed rows, and the raw text of records with the wrong number of fields.
+    """Read CSV at ``path`` into ``schema`` by position.  Returns ``(rows, rejected)``: typed rows,
+    and the raw fields of the other records with the whole record (if its fields are too few or
+    too many) and ``unparsed``, the columns whose value does not fit.
 
-    With ``quarantine``, malformed records are written there and ``malformed`` reads them
-    back (Spark cannot count raw CSV by its corrupt-record column alone)."""
-    raw_schema = ", ".join(f"`{f.name}` string" for f in schema.fields) + f", {CORRUPT} string"
+    The files are parsed once, into Parquet at ``parsed`` (a new folder if not given)."""
+    names = [f.name for f in schema.fields]
+    raw_schema = ", ".join(f"`{n}` string" for n in names) + f", {CORRUPT} string"
     raw = (
         spark.read.schema(raw_schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _NEVER)
@@ -57,13 +61,15 @@ def read_csv(
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
     )
-    rows = raw.where(F.col(CORRUPT).isNull()).select(
-        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
-    malformed = raw.where(F.col(CORRUPT).isNotNull()).select(
-        *[f"`{f.name}`" for f in schema.fields], CORRUPT
-    )
-    if quarantine:
-        malformed.write.mode("error").parquet(quarantine)
-        malformed = spark.read.parquet(quarantine)
-    return rows, malformed
+    typed = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields}
+    misfits = [F.when(F.col(f"`{n}`").isNotNull() & c.isNull(), F.lit(n)) for n, c in typed.items()]
+    parsed = parsed or f"{run_dir(spark, 'csv')}/parsed"
+    raw.select(
+        F.struct(*(c.alias(n) for n, c in typed.items())).alias("typed"),
+        F.struct(*(f"`{n}`" for n in names)).alias("raw"),
+        CORRUPT,
+        F.array_compact(F.array(*misfits)).alias("unparsed"),
+    ).write.mode("error").parquet(parsed)
+    records = spark.read.parquet(parsed)
+    good = F.col(CORRUPT).isNull() & (F.size("unparsed") == 0)
+    return records.where(good).select("typed.*"), records.where(~good).select("raw.*", CORRUPT, "unparsed")

@@ -62,13 +62,11 @@ def test_repartitioning_input_changes_nothing(spark):
     assert sorted(a.select("k", "position").collect()) == sorted(b.select("k", "position").collect())
 
 
-def test_category_rank_with_hot_category_across_buckets(spark, monkeypatch):
+def test_category_rank_with_hot_category_across_buckets(spark):
     """Product ids, categories and prices are made up; one category holds most products."""
-    from marketlens.operators import ranking
     from marketlens.plans.analytics import product_category_rank
     from marketlens.sources.tables import schema
 
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 40)
     rnd = random.Random(11)
     n = 400
     cats = spark.createDataFrame([("hot", "Hot"), ("cold", None), ("warm", "Warm")], schema("product_categories"))

@@ -29,7 +29,7 @@ def test_failed_refresh_keeps_old_version(spark, scratch):
     assert store.published_version(spark, scratch, "s") == 1
     assert sorted(store.read_summary(spark, scratch, "s").collect()) == sorted(good().collect())
     version, rows, ok = store.refresh(spark, scratch, "s", good, ["k"])
-    assert (version, rows, ok) == (3, 2, True)
+    assert (version, rows, ok) == (2, 2, True)  # the failed refresh took no number
     assert spark.table("s").count() == 2
 
 
