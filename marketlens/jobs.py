@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import chains, layout, quality
 from marketlens.operators.ranking import SortKey
-from marketlens.plans import analytics, reports, sketches, store, summaries, workload
+from marketlens.plans import analytics, fulfilment, reports, sketches, store, summaries, workload
 from marketlens.session import run_dir
 from marketlens.sources import fs, loader, snapshot
 from marketlens.sources.tables import FILE_NAMES, SCHEMAS, SHOP_TABLES, read_table, table_path
@@ -34,6 +34,16 @@ def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_trend(*_t(spark, tables_dir, "orders", "order_items"))
 
 
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and mean instalments per month and payment type."""
+    return fulfilment.payment_mix(*_t(spark, tables_dir, "order_payments", "orders"))
+
+
+def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of late deliveries and their median delay per seller state and month."""
+    return fulfilment.delivery_delays(*_t(spark, tables_dir, "orders", "order_items", "sellers"))
+
+
 def product_category_rank(spark: SparkSession, tables_dir: str, limit: int | None = 50) -> DataFrame:
     """Product revenue rank, running total and share within its category."""
     return analytics.product_category_rank(
