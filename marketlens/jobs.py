@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import chains, layout, quality
 from marketlens.operators.ranking import SortKey
-from marketlens.plans import analytics, fulfilment, reports, sketches, store, summaries, workload
+from marketlens.plans import analytics, baskets, fulfilment, reports, sketches, store, summaries, workload
 from marketlens.session import run_dir
 from marketlens.sources import fs, loader, snapshot
 from marketlens.sources.tables import FILE_NAMES, SCHEMAS, SHOP_TABLES, read_table, table_path
@@ -44,6 +44,23 @@ def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.delivery_delays(*_t(spark, tables_dir, "orders", "order_items", "sellers"))
 
 
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their items."""
+    return fulfilment.payment_reconciliation(*_t(spark, tables_dir, "orders", "order_items", "order_payments"))
+
+
+def shipping_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, mean distance and mean freight between seller and customer states."""
+    return fulfilment.shipping_lanes(
+        *_t(spark, tables_dir, "order_items", "orders", "customers", "sellers", "geolocation")
+    )
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than chance."""
+    return baskets.bought_together(*_t(spark, tables_dir, "order_items"))
+
+
 def product_category_rank(spark: SparkSession, tables_dir: str, limit: int | None = 50) -> DataFrame:
     """Product revenue rank, running total and share within its category."""
     return analytics.product_category_rank(
@@ -225,6 +242,11 @@ def statement_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataF
     return workload.statement_latency_percentiles(read_table(spark, tables_dir, "query_log"))
 
 
+def statement_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements that run slower in the latest week than in the week before."""
+    return workload.statement_regressions(read_table(spark, tables_dir, "query_log"))
+
+
 def active_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-idle sessions at each sample, longest-running first."""
     return workload.active_sessions(read_table(spark, tables_dir, "session_log"))

@@ -1,12 +1,15 @@
-"""How orders were paid, and how late they arrived."""
+"""How orders were paid and shipped, and how late they arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import half_up_ratio, month_start
 from marketlens.operators.cleaning import trim_ids
+from marketlens.plans.sqltext import sql_ratio
+
+MONEY = "decimal(20,2)"
 
 
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -54,3 +57,100 @@ def delivery_delays(orders: DataFrame, items: DataFrame, sellers: DataFrame) ->
              half_up_ratio(F.count(late) * 100, F.count(F.lit(1)), 1, scale=0, precision=5).alias("late_pct"),
              F.median(late).cast("decimal(10,1)").alias("median_delay_days"))
     )
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up to the price and freight of their items.
+
+    Both tables are summed per order before they meet, so several items and several payments never
+    multiply.  An item without a price and a payment without a value add nothing.
+    """
+    def total(df: DataFrame, table: str, value: Column, name: str) -> DataFrame:
+        rows = trim_ids(df, table).repartition("order_id").dropDuplicates()
+        return rows.groupBy("order_id").agg(F.sum(value).cast(MONEY).alias(name))
+
+    owed = total(items, "order_items", F.col("price") + F.col("freight_value"), "items_total")
+    paid = total(payments, "order_payments", F.col("payment_value"), "paid_total")
+    sums = [F.coalesce(c, F.lit(0).cast(MONEY)).alias(c) for c in ("items_total", "paid_total")]
+    return (
+        trim_ids(orders.select("order_id", "status"), "orders").repartition("order_id").dropDuplicates()
+        .join(owed, "order_id", "left").join(paid, "order_id", "left").select("order_id", "status", *sums)
+        .where("items_total <> paid_total")
+        .withColumn("difference", (F.col("paid_total") - F.col("items_total")).cast(MONEY))
+    )
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT rtrim(order_id) AS order_id, status FROM shop_orders),
+i AS (SELECT order_id, sum(price + freight_value) AS v
+      FROM (SELECT DISTINCT * REPLACE (rtrim(order_id) AS order_id, rtrim(product_id) AS product_id,
+                                       rtrim(seller_id) AS seller_id) FROM order_items) GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS v
+      FROM (SELECT DISTINCT * REPLACE (rtrim(order_id) AS order_id) FROM order_payments) GROUP BY 1)
+SELECT o.order_id, status, coalesce(i.v, 0) AS items_total, coalesce(p.v, 0) AS paid_total,
+       coalesce(p.v, 0) - coalesce(i.v, 0) AS difference
+FROM o LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id)
+WHERE coalesce(i.v, 0) <> coalesce(p.v, 0)
+"""
+
+EARTH_RADIUS_KM = 6371
+
+
+def _distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    chord = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def shipping_lanes(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """Items, mean distance and mean freight from each seller state to each customer state.
+
+    A zip prefix lies at the median of its points.  Items are summed per customer place and seller
+    before they join sellers, and per pair of places before distances are computed, so that busy
+    sellers and places join few rows.  Items without a located seller and customer drop out.
+    """
+    sums = lambda n, freight, priced: [F.sum(n).alias("items"), F.sum(freight).alias("freight"), F.sum(priced).alias("priced")]
+    again = sums("items", "freight", "priced")
+    state = F.upper(F.trim("state"))
+    sold = trim_ids(items, "order_items").repartition("order_id").dropDuplicates().select("order_id", "seller_id", "freight_value")
+    bought = trim_ids(orders.select("order_id", "customer_id"), "orders").repartition("order_id").dropDuplicates()
+    buyers = trim_ids(customers.select("customer_id", F.col("zip_code_prefix").alias("to_zip"), state.alias("customer_state")), "customers")
+    shops = trim_ids(sellers.select("seller_id", F.col("zip_code_prefix").alias("from_zip"), state.alias("seller_state")), "sellers")
+    places = geolocation.groupBy("zip_code_prefix").agg(F.median("latitude").alias("lat"), F.median("longitude").alias("lon"))
+    at = lambda side: places.select(F.col("zip_code_prefix").alias(f"{side}_zip"), F.col("lat").alias(f"{side}_lat"), F.col("lon").alias(f"{side}_lon"))
+    lanes = (
+        sold.join(bought, "order_id").join(buyers.repartition("customer_id").dropDuplicates(), "customer_id")
+        .groupBy("to_zip", "customer_state", "seller_id")
+        .agg(*sums(F.lit(1), "freight_value", F.when(F.col("freight_value").isNotNull(), 1).otherwise(0)))
+        .join(shops.dropDuplicates(), "seller_id")
+        .groupBy("from_zip", "seller_state", "to_zip", "customer_state").agg(*again)
+        .join(at("from"), "from_zip").join(at("to"), "to_zip")
+        .withColumn("km", _distance_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon")) * F.col("items"))
+    )
+    return lanes.groupBy("seller_state", "customer_state").agg(*again, F.sum("km").alias("km")).select(
+        "seller_state", "customer_state", "items", (F.col("km") / F.col("items")).alias("mean_distance_km"),
+        half_up_ratio(F.col("freight"), F.col("priced"), 2, precision=12).alias("mean_freight"),
+    )
+
+
+SHIPPING_LANES_SQL = f"""
+WITH g AS (SELECT zip_code_prefix AS zip, radians(median(CAST(latitude AS DOUBLE))) AS lat,
+                  radians(median(CAST(longitude AS DOUBLE))) AS lon
+           FROM geolocation GROUP BY 1),
+i AS (SELECT DISTINCT * REPLACE (rtrim(order_id) AS order_id, rtrim(product_id) AS product_id,
+                                 rtrim(seller_id) AS seller_id) FROM order_items),
+o AS (SELECT DISTINCT rtrim(order_id) AS order_id, rtrim(customer_id) AS customer_id FROM shop_orders),
+c AS (SELECT DISTINCT rtrim(customer_id) AS customer_id, zip_code_prefix AS zip, upper(trim(state)) AS st FROM customers),
+s AS (SELECT DISTINCT rtrim(seller_id) AS seller_id, zip_code_prefix AS zip, upper(trim(state)) AS st FROM sellers)
+SELECT s.st AS seller_state, c.st AS customer_state, count(*) AS items,
+       avg({EARTH_RADIUS_KM} * atan2(
+           sqrt(pow(cos(b.lat) * sin(b.lon - a.lon), 2)
+                + pow(cos(a.lat) * sin(b.lat) - sin(a.lat) * cos(b.lat) * cos(b.lon - a.lon), 2)),
+           sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(b.lon - a.lon))) AS mean_distance_km,
+       {sql_ratio("sum(freight_value)", "count(freight_value)", 2, precision=12)} AS mean_freight
+FROM i JOIN o USING (order_id) JOIN c USING (customer_id) JOIN s USING (seller_id)
+JOIN g a ON a.zip = s.zip JOIN g b ON b.zip = c.zip GROUP BY 1, 2
+"""

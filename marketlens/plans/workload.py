@@ -207,6 +207,47 @@ FROM g
 """
 
 
+def statement_regressions(query_log: DataFrame, min_calls: int = 5) -> DataFrame:
+    """Statements with a higher mean time in the latest seven days of the log than in the seven
+    days before, called more than ``min_calls`` times in each.
+
+    The end of the log is found first, so that older lines are filtered before any shuffle."""
+    end = query_log.agg(F.max("ts").cast("string")).first()[0]
+    back = lambda days: F.lit(end).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
+    lines = (
+        query_log.select("entry_id", "ts", "query", "exec_time_ms")
+        .where((F.col("ts") > back(14)) & (F.col("ts") <= back(0))).dropDuplicates(["entry_id"])
+    )
+    latest = F.col("ts") > back(7)
+    sums = lines.groupBy("query").agg(
+        F.count_if(~latest).alias("calls_before"), F.count_if(latest).alias("calls_after"),
+        F.sum(F.when(~latest, F.col("exec_time_ms"))).alias("before"),
+        F.sum(F.when(latest, F.col("exec_time_ms"))).alias("after"),
+    ).where((F.col("calls_before") > min_calls) & (F.col("calls_after") > min_calls))
+    # means compare as cross products, which are exact
+    new, old = F.col("after") * F.col("calls_before"), F.col("before") * F.col("calls_after")
+    return sums.where(new > old).select(
+        "query", "calls_before", "calls_after",
+        half_up_ratio(F.col("before"), F.col("calls_before"), 2, scale=3).alias("avg_ms_before"),
+        half_up_ratio(F.col("after"), F.col("calls_after"), 2, scale=3).alias("avg_ms_after"),
+        half_up_ratio((new - old) * 100, old, 1, scale=3).alias("change_pct"),
+    )
+
+
+STATEMENT_REGRESSIONS_SQL = f"""
+WITH e AS (SELECT max(ts) AS t FROM query_log),
+d AS (SELECT DISTINCT entry_id, ts > t - INTERVAL 7 DAY AS late, query, exec_time_ms
+      FROM query_log, e WHERE ts > t - INTERVAL 14 DAY),
+s AS (SELECT query, count(*) FILTER (NOT late) AS cb, count(*) FILTER (late) AS ca,
+             sum(exec_time_ms) FILTER (NOT late) AS b, sum(exec_time_ms) FILTER (late) AS a
+      FROM d GROUP BY query)
+SELECT query, cb AS calls_before, ca AS calls_after, {sql_ratio("b", "cb", 2, scale=3)} AS avg_ms_before,
+       {sql_ratio("a", "ca", 2, scale=3)} AS avg_ms_after,
+       {sql_ratio("100 * (a * cb - b * ca)", "b * ca", 1, scale=3)} AS change_pct
+FROM s WHERE cb > 5 AND ca > 5 AND a * cb > b * ca
+"""
+
+
 def active_sessions(session_log: DataFrame) -> DataFrame:
     """Sessions whose state is set and not ``idle``, with how long their statement has run,
     longest first (unknown durations last)."""
