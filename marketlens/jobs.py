@@ -621,7 +621,7 @@ def statement_stats_stream(spark: SparkSession, tables_dir: str, root: str | Non
         spark, source, f"{root}/stats", f"{root}/_checkpoint", file_filter=pattern
     )
     q.awaitTermination()
-    return workload_stream.read_results(spark, f"{root}/stats")
+    return workload_stream.read_statement_stats(spark, f"{root}/stats")
 
 
 def hourly_workload_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -632,7 +632,7 @@ def hourly_workload_stream(spark: SparkSession, tables_dir: str, root: str | Non
         spark, source, f"{root}/hourly", f"{root}/_checkpoint", file_filter=pattern
     )
     q.awaitTermination()
-    return workload_stream.read_results(spark, f"{root}/hourly")
+    return workload_stream.read_hourly_workload(spark, f"{root}/hourly")
 
 
 def long_running_alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -643,4 +643,4 @@ def long_running_alerts_stream(spark: SparkSession, tables_dir: str, root: str |
         spark, source, f"{root}/alerts", f"{root}/_checkpoint", file_filter=pattern
     )
     q.awaitTermination()
-    return workload_stream.read_results(spark, f"{root}/alerts", drop_batch=True)
+    return workload_stream.read_alerts(spark, f"{root}/alerts")

@@ -11,9 +11,9 @@ dropped: it updates the statement, or the hour of its own timestamp.  That keeps
 de-duplication state as large as the set of keys seen; on a cluster use the RocksDB state
 store provider for it.
 
-Aggregates are emitted in complete mode and each batch overwrites the results table, so a
-replayed batch rewrites the same table.  Alerts are appended per batch into the batch's own
-folder (overwrite), which is idempotent on replay.
+Each batch writes only the statements, hours or alerts that it changed, into its own folder
+(:mod:`marketlens.sources.batches`), so the work of a batch follows its size and not the table's,
+and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.exprs import elapsed_seconds
+from marketlens.sources.batches import read_batches, read_current, write_changes
 from marketlens.sources.tables import schema
 
 
@@ -37,13 +38,6 @@ def _read(spark: SparkSession, table: str, source: str, file_filter: str | None,
     return reader.parquet(source)
 
 
-def _overwrite_to(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -66,7 +60,7 @@ def start_statement_stats(
         F.sum("shared_blks_dirtied").alias("shared_blks_dirtied"),
         F.sum("temp_blks_written").alias("temp_blks_written"),
     )
-    return _start(stats, "complete", _overwrite_to(results), checkpoint, available_now)
+    return _start(stats, "update", write_changes(results), checkpoint, available_now)
 
 
 def start_hourly_workload(
@@ -81,7 +75,7 @@ def start_hourly_workload(
         F.sum("shared_blks_read").alias("blks_read"),
     )
     out = hourly.select("server_id", F.col("w.start").alias("hour"), "calls", "total_exec_ms", "blks_read")
-    return _start(out, "complete", _overwrite_to(results), checkpoint, available_now)
+    return _start(out, "update", write_changes(results), checkpoint, available_now)
 
 
 def start_long_running_alerts(
@@ -99,15 +93,22 @@ def start_long_running_alerts(
         "wait_event_type", "wait_event", "query",
     )
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
+    return _start(alerts_df, "append", write_changes(alerts), checkpoint, available_now)
+
+
+def read_statement_stats(spark: SparkSession, results: str) -> DataFrame:
+    """The current totals of every statement."""
+    return read_current(spark, results, ["query"])
+
 
-    return _start(alerts_df, "append", append, checkpoint, available_now)
+def read_hourly_workload(spark: SparkSession, results: str) -> DataFrame:
+    """The current figures of every server and hour."""
+    return read_current(spark, results, ["server_id", "hour"])
 
 
-def read_results(spark: SparkSession, path: str, drop_batch: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop("batch_id") if drop_batch else df
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """All alerts raised so far."""
+    return read_batches(spark, alerts).drop("batch_id")
 
 
 # Reference SQL (DuckDB) for the drained hourly table.

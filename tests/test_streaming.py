@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
+from decimal import Decimal
 
 from marketlens.plans import workload
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, schema
 from marketlens.streaming import orders as orders_stream
 from marketlens.streaming import workload as workload_stream
 from tests.conftest import as_rows
@@ -57,7 +59,7 @@ def test_statement_stats_stream_equals_batch(spark, data_root, scratch):
     workload_stream.start_statement_stats(spark, landing, results, ckpt).awaitTermination()
     _arrive(parts[1:], landing)
     workload_stream.start_statement_stats(spark, landing, results, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = workload_stream.read_results(spark, results)
+    got = workload_stream.read_statement_stats(spark, results)
     assert as_rows(got.collect()) == as_rows(workload.statement_stats(log).collect())
 
 
@@ -67,5 +69,37 @@ def test_alerts_once_each(spark, data_root, scratch):
     landing, alerts, ckpt = f"{scratch}/landing", f"{scratch}/alerts", f"{scratch}/ckpt"
     _arrive(parts, landing)
     workload_stream.start_long_running_alerts(spark, landing, alerts, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = workload_stream.read_results(spark, alerts, drop_batch=True)
+    got = workload_stream.read_alerts(spark, alerts)
     assert as_rows(got.collect()) == as_rows(workload.long_running_queries(sessions).collect())
+
+
+def test_hourly_workload_takes_late_lines_after_a_restart(spark, scratch):
+    # made-up log lines: the second file holds a late line of the first hour and a repeated one
+    line = lambda k, hour, ms: (k, datetime(2019, 10, 1, hour, 5), "s1", "d", "u", "q", None, Decimal(ms), 1, 0, 2, 0, 0)
+    log = lambda *rows: spark.createDataFrame(rows, schema("query_log")).coalesce(1)
+    source, results, ckpt = f"{scratch}/log", f"{scratch}/hourly", f"{scratch}/ckpt"
+    log(line(1, 1, 10), line(2, 2, 5)).write.parquet(source)
+    workload_stream.start_hourly_workload(spark, source, results, ckpt).awaitTermination()
+    log(line(3, 1, 7), line(2, 2, 5)).write.mode("append").parquet(source)
+    workload_stream.start_hourly_workload(spark, source, results, ckpt).awaitTermination()
+    got = workload_stream.read_hourly_workload(spark, results)
+    assert as_rows(got.collect()) == as_rows([("s1", datetime(2019, 10, 1, 1), 2, 17.0, 4), ("s1", datetime(2019, 10, 1, 2), 1, 5.0, 2)])
+    # the second batch wrote the hour that it changed and no other
+    assert spark.read.parquet(f"{results}/batch_id=1").count() == 1
+
+
+def test_order_updates_arrive_late_and_repeated(spark, scratch):
+    # made-up changes
+    day = lambda d: datetime(2018, 5, d)
+    changes = lambda *rows: spark.createDataFrame(rows, orders_stream.CHANGE_SCHEMA).coalesce(1)
+    source, target, ckpt = f"{scratch}/changes", f"{scratch}/merged", f"{scratch}/ckpt"
+    first = changes(("a", "c1", "delivered", day(9)), ("a", "c1", "created", day(1)), ("b", "c2", "created", day(2)))
+    first.write.parquet(source)
+    orders_stream.start_order_updates(spark, source, target, ckpt).awaitTermination()
+    changes(("a", "c1", "shipped", day(4)), ("b", "c2", "approved", day(2)), ("b", "c2", None, day(8))).write.mode("append").parquet(source)
+    first.write.mode("append").parquet(source)
+    orders_stream.start_order_updates(spark, source, target, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = orders_stream.read_merged_orders(spark, target)
+    assert as_rows(got.collect()) == as_rows([
+        ("a", "c1", "delivered", day(9), day(1), None, day(4), day(9)), ("b", "c2", "approved", day(2), day(2), day(2), None, None),
+    ])
