@@ -17,7 +17,11 @@ and its children are checked against that (empty) result.
 Each load attempt of a table is written to its own new folder
 ``<out>/<table>/attempt=<id>``, read back and verified (row count); then a marker records the
 figures and the attempt.  A restart skips tables that have a marker and reads the attempt it
-names; a half-written attempt of a stopped run is never read and never removed.
+names; a half-written attempt of a stopped run is never read and never removed.  Rejected rows lie
+in the same way under ``<out>/_quarantine/<table>`` (:func:`rejected_path`).
+
+:func:`import_csv` does the same for tables delivered as CSV, after setting aside the records that
+cannot be read.
 """
 
 from __future__ import annotations
@@ -29,9 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import quality
+from marketlens.session import shared_dir
 from marketlens.sources import fs
+from marketlens.sources.csv import CORRUPT, read_csv
 from marketlens.sources.tables import ID_COLUMNS, SHOP_TABLES, schema
 
+#: Rejected values that a join may send to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 500_000
+#: Tables whose CSV fields may hold newlines; files of the others are split.
+FREE_TEXT = {"order_reviews"}
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 
 
@@ -57,7 +67,15 @@ def _clean(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns({c: F.rtrim(c) for c in cols}) if cols else df
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """``keys`` computed once, and broadcast if their counted number allows it.  Offending keys are
+    few as a rule, so full rows need not be shuffled to find them."""
+    keys = keys.checkpoint(eager=True)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _flag(df: DataFrame, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with ``_rule``, the first rule that each row breaks."""
     out = df.withColumn("_rule", _row_rule(df, table))
     key = quality.PRIMARY_KEYS.get(table)
     if key:
@@ -68,16 +86,16 @@ def _flag(df: DataFrame, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("count") > 1)
             .select(*key, F.lit("primary_key").alias("_pk"))
         )
-        out = out.join(dup, list(key), "left").withColumn("_rule", F.coalesce("_rule", "_pk")).drop("_pk")
+        out = out.join(_few(dup), list(key), "left").withColumn("_rule", F.coalesce("_rule", "_pk")).drop("_pk")
     for child, ccol, parent, pcol in quality.FOREIGN_KEYS:
         if child != table or parent not in loaded:
             continue
-        keys = loaded[parent].select(F.col(pcol).alias("_parent")).distinct()
-        joined = out.join(keys, out[ccol] == keys["_parent"], "left")
-        missing = F.col(ccol).isNotNull() & F.col("_parent").isNull()
-        out = joined.withColumn(
-            "_rule", F.coalesce(F.col("_rule"), F.when(missing, F.lit(f"foreign_key:{ccol}")))
-        ).drop("_parent")
+        missing = (
+            df.select(ccol).where(F.col(ccol).isNotNull()).distinct()
+            .join(loaded[parent].select(F.col(pcol).alias(ccol)), ccol, "left_anti")
+            .withColumn("_fk", F.lit(f"foreign_key:{ccol}"))
+        )
+        out = out.join(_few(missing), ccol, "left").withColumn("_rule", F.coalesce("_rule", "_fk")).drop("_fk")
     return out
 
 
@@ -99,17 +117,20 @@ def loaded_path(spark: SparkSession, out: str, table: str) -> str:
     return f"{out}/{table}/attempt={_done(spark, out)[table][1]}"
 
 
+def rejected_path(spark: SparkSession, out: str, table: str) -> str:
+    """Folder of the rows that the verified load of ``table`` rejected, with their ``_rule``."""
+    return f"{out}/_quarantine/{table}/attempt={_done(spark, out)[table][1]}"
+
+
 def load_marketplace(
     spark: SparkSession, raw: dict[str, DataFrame], out: str, on_error: str = "quarantine"
 ) -> DataFrame:
     """Load ``raw`` (the nine tables, orders under ``orders``) into ``out/<table>/attempt=<id>``
-    (see :func:`loaded_path`), with rejected rows and their rule under
-    ``out/_quarantine/<table>``.  Returns one row per table:
+    (see :func:`loaded_path`), with rejected rows and their rule beside them
+    (see :func:`rejected_path`).  Returns one row per table:
     ``table_name, rows_read, rows_loaded, rows_rejected``."""
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error is 'quarantine' or 'fail'")
-    from marketlens.session import shared_dir
-
     shared_dir(spark)
     done = _done(spark, out)
     loaded: dict[str, DataFrame] = {}
@@ -148,3 +169,30 @@ def load_marketplace(
         loaded[table] = stored
         report.append((table, n_read, n_ok, n_read - n_ok))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def import_csv(spark: SparkSession, files: dict[str, str], out: str) -> DataFrame:
+    """Load the nine tables from CSV ``files`` (table name to path) as :func:`load_marketplace` does.
+
+    Columns map by position.  Records with too few or too many fields, or with a value that is not
+    of its column's type, take no part in the rules; they are kept, raw, in ``out/_unreadable/<table>``
+    folders.  Returns ``table_name, records_read, malformed, unparsable, rows_loaded, rows_rejected``,
+    of which the last four add up to the second."""
+    raw, counts = {}, []
+    for table in SHOP_TABLES:
+        run = uuid.uuid4().hex[:12]
+        rows, unreadable = read_csv(
+            spark, files[table], schema(table), f"{out}/_records/{table}-{run}", multi_line=table in FREE_TEXT
+        )
+        unreadable.write.mode("error").parquet(f"{out}/_unreadable/{table}/attempt={run}")
+        found = spark.read.schema(unreadable.schema).parquet(f"{out}/_unreadable/{table}/attempt={run}").agg(
+            F.count_if(F.col(CORRUPT).isNotNull()), F.count_if(F.col(CORRUPT).isNull())
+        ).first()
+        raw[table] = rows
+        counts.append((table, *found))
+    report = load_marketplace(spark, raw, out)
+    unread = spark.createDataFrame(counts, "table_name string, malformed bigint, unparsable bigint")
+    return report.join(unread, "table_name").select(
+        "table_name", (F.col("rows_read") + F.col("malformed") + F.col("unparsable")).alias("records_read"),
+        "malformed", "unparsable", "rows_loaded", "rows_rejected",
+    )

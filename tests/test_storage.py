@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -112,8 +113,7 @@ def test_loader_rejects_each_rule(spark, scratch):
     assert products.where(F.col("category_name").isNull()).count() == 1
     customers = spark.read.parquet(loader.loaded_path(spark, scratch, "customers")).collect()
     assert customers[0]["zip_code_prefix"] == "01001" and customers[0]["city"] == "são paulo"
-    rules = {r["_rule"] for r in spark.read.parquet(f"{scratch}/_quarantine/order_items").collect()}
-    assert rules
+    rules = {r["_rule"] for r in spark.read.parquet(loader.rejected_path(spark, scratch, "order_items")).collect()}
     assert rules == {"foreign_key:seller_id", "primary_key"}
     again = {r["table_name"]: r for r in loader.load_marketplace(spark, raw, scratch).collect()}
     assert again == report
@@ -125,3 +125,22 @@ def test_loader_fail_mode_loads_nothing_of_a_bad_table(spark, data_root, scratch
     for r in out.values():
         assert r["rows_read"] == r["rows_loaded"] + r["rows_rejected"]
         assert r["rows_loaded"] in (0, r["rows_read"])
+
+
+def test_restore_of_chosen_tables(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string")
+    folder, _ = snapshot.snapshot_export({"a": rows((1, "x"), (1, "x")), "b": rows((2, None))}, f"{scratch}/taken")
+    database = f"live_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/live'")
+    for name in ("a", "b"):
+        rows((9, "lost")).write.saveAsTable(f"{database}.{name}")
+    for missing, names in ((folder, ["a", "c"]), (f"{scratch}/nothing", ["a"])):
+        with pytest.raises(ValueError):
+            snapshot.restore_tables(spark, missing, database, f"{scratch}/new", names)
+    assert spark.table(f"{database}.a").count() == 1
+    got = snapshot.restore_tables(spark, folder, database, f"{scratch}/new", ["a"])
+    assert as_rows(got.collect()) == as_rows([("a", True, 2, True), ("b", False, 1, False)])
+    # a copy that differs from its manifest replaces nothing
+    rows((5, "y")).write.mode("append").parquet(f"{folder}/b")
+    got = snapshot.restore_tables(spark, folder, database, f"{scratch}/new", ["b"])
+    assert as_rows(got.collect()) == as_rows([("a", False, 2, True), ("b", False, 1, False)])
