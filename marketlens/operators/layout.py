@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.exprs import pretty_size
 from marketlens.operators.ranking import SortKey, add_positions
 from marketlens.sources import fs
-from marketlens.session import shared_dir
+from marketlens.session import run_dir, shared_dir
 
 YEARS = (2016, 2017, 2018, 2019)
 DEFAULT_PARTITION = "orders_default"
@@ -144,16 +144,22 @@ def _files_for(rows: int, rows_per_file: int, minimum: int) -> int:
     return max(minimum, math.ceil(rows / rows_per_file))
 
 
+def _spread(df: DataFrame) -> F.Column:
+    """Last range key: lets rows that agree on the others go to different files."""
+    return F.xxhash64(*df.columns)
+
+
 def cluster_by_time(
     df: DataFrame, ts: str, path: str, date_col: str = "purchase_date",
     rows_per_file: int = 1_000_000, min_files: int = 16,
 ) -> DataFrame:
     """Rewrite ``df`` range-partitioned and sorted by ``ts`` with a ``date`` companion
-    column, so a time-range read (filtering the date column too) skips most files."""
+    column, so a time-range read (filtering the date column too) skips most files.  Rows of one
+    time, such as those without any, may span several files."""
     n = df.count()
     out = df.withColumn(date_col, F.col(ts).cast("date"))
     (
-        out.repartitionByRange(_files_for(n, rows_per_file, min_files), date_col, ts)
+        out.repartitionByRange(_files_for(n, rows_per_file, min_files), date_col, ts, _spread(df))
         .sortWithinPartitions(date_col, ts)
         .write.mode("error")
         .parquet(path)
@@ -165,10 +171,10 @@ def cluster_by_key(
     df: DataFrame, key: str, path: str, rows_per_file: int = 1_000_000, min_files: int = 16
 ) -> DataFrame:
     """Rewrite ``df`` range-sorted by ``key`` with a Parquet bloom filter on it, so a point
-    lookup reads few files and row groups."""
+    lookup reads few files and row groups.  Rows of a busy key may span several files."""
     n = df.count()
     (
-        df.repartitionByRange(_files_for(n, rows_per_file, min_files), key)
+        df.repartitionByRange(_files_for(n, rows_per_file, min_files), key, _spread(df))
         .sortWithinPartitions(key)
         .write.mode("error")
         .option(f"parquet.bloom.filter.enabled#{key}", "true")
@@ -223,10 +229,18 @@ def compact(
     ``stage, rows, files, size_bytes, size_pretty`` before and after.
 
     The input is left in place; the new copy is verified (same row count) before it is
-    reported.  Files are sized from the input's bytes: ``ceil(bytes / target)`` equal files."""
-    before = table_stats(spark, path)
+    reported.  Large files compress better than the fragments, so their number follows from a
+    trial file of about the target size, written from an even share of the rows."""
+    before, table = table_stats(spark, path), spark.read.parquet(path)
     n = max(1, math.ceil(before["size_bytes"] / target_bytes))
-    spark.read.parquet(path).repartition(n).write.mode("error").parquet(out)
+    if n > 1:
+        trial = f"{run_dir(spark, 'compact-trial')}/share"
+        share = F.pmod(F.xxhash64(*table.columns), F.lit(n)) == 0
+        table.where(share).repartition(1).write.parquet(trial)
+        written = table_stats(spark, trial)
+        full_size = written["size_bytes"] * before["rows"] / max(written["rows"], 1)
+        n = max(1, math.floor(full_size / target_bytes))
+    table.repartition(n).write.mode("error").parquet(out)
     after = table_stats(spark, out)
     if after["rows"] != before["rows"]:
         raise RuntimeError(f"compacted copy has {after['rows']} rows, input {before['rows']}")

@@ -188,7 +188,7 @@ def add_rank_and_running(
     ordered = add_positions(
         df, [SortKey(value, descending=True)], tiebreak, pos_col=pos,
         running_sum=value, running_col=running_col, total_rows=n,
-    )
+    ).checkpoint(eager=True)  # read twice below
     ties = ordered.groupBy(value).agg(F.min(pos).alias("__first"), F.count(F.lit(1)).alias("__ties"))
     joined = ordered.join(ties, ordered[value].eqNullSafe(ties[value]), "inner").drop(ties[value])
     below = F.lit(n) - F.col("__first") - F.col("__ties")

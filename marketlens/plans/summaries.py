@@ -13,7 +13,7 @@ neither a hot seller nor an order with many reviews multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import half_up_ratio, month_start
@@ -86,9 +86,9 @@ def category_revenue(items: DataFrame, products: DataFrame, categories: DataFram
         F.sum("price").alias("total_revenue"),
         F.count("price").alias("priced_items"),
     )
-    # One row per category pair: the grand total is a one-row aggregate joined to each row.
-    grand = grouped.agg(F.sum("total_revenue").alias("grand_total"))
-    return grouped.crossJoin(grand).select(
+    # the window sees one row per category pair
+    grand = F.sum("total_revenue").over(Window.partitionBy())
+    return grouped.withColumn("grand_total", grand).select(
         F.coalesce("category_name_english", "category_name").alias("category"),
         F.col("order_count").cast("bigint").alias("order_count"),
         F.col("unique_products").cast("bigint").alias("unique_products"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import elapsed_seconds, half_up_ratio, not_like
 from marketlens.plans.sqltext import sql_ratio
+from marketlens.session import shared_dir
 
 SESSION_KEY = ["server_id", "sample_ts", "pid"]
 SAMPLE = ["server_id", "sample_ts"]
@@ -82,8 +83,9 @@ def _preview(c: str = "query") -> F.Column:
 def slowest_queries(stats: DataFrame, limit: int | None = 10, min_calls: int = 5) -> DataFrame:
     """Statements with the highest mean time, leaving out monitoring statements (text like
     ``%pg_stat%``, ``_`` a wildcard) and those called ``min_calls`` times or fewer.  The share
-    is of the total over the statements kept."""
-    kept = stats.where((F.col("calls") > min_calls) & not_like(F.col("query"), "%pg_stat%"))
+    is of the total over the statements kept, which are stored once for both uses."""
+    shared_dir(stats.sparkSession)
+    kept = stats.where((F.col("calls") > min_calls) & not_like(F.col("query"), "%pg_stat%")).checkpoint(eager=True)
     grand = kept.agg(F.sum("total_exec_time").alias("grand"))
     out = kept.crossJoin(grand).select(
         _preview(),
@@ -168,28 +170,22 @@ ORDER BY shared_blks_read DESC, query LIMIT 10
 
 
 def cache_hit_ratio(query_log: DataFrame) -> DataFrame:
-    """Buffer-cache hit ratio per table (``relname``) and per database (``datname``)."""
-    d = dedupe_query_log(query_log).select(
-        "relname", "datname", "shared_blks_hit", "shared_blks_read"
+    """Buffer-cache hit ratio per table (``relname``) and per database (``datname``), both from one
+    pass over the log."""
+    sums = dedupe_query_log(query_log).groupingSets([["relname"], ["datname"]], "relname", "datname").agg(
+        F.grouping("relname").alias("per_database"),
+        F.sum("shared_blks_read").alias("disk_reads"),
+        F.sum("shared_blks_hit").alias("cache_hits"),
+    )
+    return sums.withColumn("name", F.coalesce("relname", "datname")).where(F.col("name").isNotNull()).select(
+        F.when(F.col("per_database") == 1, "database").otherwise("table").alias("level"),
+        "name",
+        "disk_reads",
+        "cache_hits",
+        half_up_ratio(
+            F.col("cache_hits") * 100, F.col("cache_hits") + F.col("disk_reads"), 2, scale=0, precision=10
+        ).alias("cache_hit_pct"),
     )
-
-    def level(name: str, col: str) -> DataFrame:
-        g = d.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("name")).agg(
-            F.sum("shared_blks_read").alias("disk_reads"),
-            F.sum("shared_blks_hit").alias("cache_hits"),
-        )
-        return g.select(
-            F.lit(name).alias("level"),
-            "name",
-            "disk_reads",
-            "cache_hits",
-            half_up_ratio(
-                F.col("cache_hits") * 100, F.col("cache_hits") + F.col("disk_reads"), 2, scale=0,
-                precision=10,
-            ).alias("cache_hit_pct"),
-        )
-
-    return level("table", "relname").unionByName(level("database", "datname"))
 
 
 CACHE_HIT_RATIO_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from marketlens import jobs
 from marketlens.operators import layout
+from marketlens.sources import fs
 
 
 def _plan(df) -> str:
@@ -51,3 +52,32 @@ def test_partition_scan_reads_only_overlapping_partitions(spark, data_root, scra
     report = {r["partition"]: r["rows"] for r in jobs.partition_report(spark, d, out=path).collect()}
     assert sum(report.values()) == spark.read.parquet(f"{d}/shop_orders.parquet").count()
     assert set(report) == {"orders_2016", "orders_2017", "orders_2018", "orders_2019", "orders_default"}
+
+
+def _scans(df) -> int:
+    return _plan(df).split("== Initial Plan ==")[0].count("FileScan parquet")
+
+
+def test_each_table_is_read_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    assert _scans(jobs.quality_report(spark, d)) == 8  # geolocation has no rules to report
+    assert _scans(jobs.duplicate_keys(spark, d)) == 8
+    assert _scans(jobs.cache_hit_ratio(spark, d)) == 1
+    assert _scans(jobs.category_revenue(spark, d)) == 3
+
+
+def test_compacted_files_are_near_the_target(spark, data_root, scratch):
+    log = spark.read.parquet(f"{data_root}/sf0.01/query_log.parquet")
+    log.repartition(48).write.parquet(f"{scratch}/fragments")
+    target = layout.table_stats(spark, f"{scratch}/fragments")["size_bytes"] // 8
+    report = {r["stage"]: r for r in layout.compact(spark, f"{scratch}/fragments", f"{scratch}/compact", target).collect()}
+    sizes = [size for _, size in fs.data_files(spark, f"{scratch}/compact")]
+    assert report["after"]["rows"] == log.count() and len(sizes) >= 3
+    assert sum(size < target / 2 for size in sizes) <= 1
+
+
+def test_rows_of_one_key_span_several_files(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "'busy' AS k", "CAST(NULL AS timestamp_ntz) AS t")
+    layout.cluster_by_key(rows, "k", f"{scratch}/k")
+    layout.cluster_by_time(rows, "t", f"{scratch}/t")
+    assert all(len(fs.data_files(spark, f"{scratch}/{x}")) > 8 for x in "kt")
