@@ -9,6 +9,9 @@ the same representative, so
    full is removed whole;
 2. only where different segments share a gram, as at the edges of a repeated passage, are their
    strings compared one by one.
+
+A passage may stand in a large part of all documents.  What repeats among the documents that a task
+reads together is decided there, so that only one copy of it has to meet those of other tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from marketlens.llm.common import stored
 LENGTH, GRAM = 50, 20
 #: Bytes handled at once; longer texts go through in overlapping pieces.
 PIECE = 1 << 19
+#: Strings whose repeats are decided together.
+TOGETHER = 1 << 18
 STEP = 0x9E3779B97F4A7C15
 
 
@@ -73,6 +78,15 @@ def _pieces(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield np.frombuffer(b"".join(held), np.uint8), np.array(rows), np.array(offsets), np.array(starts)
 
 
+def _decide_here(keys: np.ndarray, content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``keys`` (none negative), but where an earlier document among these has the same content the
+    row is known to repeat: it gets a negative key of its document, away from all other rows."""
+    _, same = np.unique(content, return_inverse=True)
+    earliest = np.full(len(keys), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, same, ids)
+    return np.where(ids > earliest[same], ~(ids & ((1 << 62) - 1)), keys)
+
+
 def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Segments: gram and content hashes, doc_id, and place = 64 x first string + strings."""
     width = LENGTH - GRAM + 1
@@ -97,27 +111,47 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             strings = np.add.reduceat(whole.astype(np.int64), first)
             own = part[first]
             content = hashes.of(first, first + strings + LENGTH - 1) + strings.astype(np.uint64)
+            content, doc_ids = (content >> np.uint64(8)).astype(np.int64), ids[rows[own]]
+            gram = (grams[anchor[first]] >> np.uint64(16)).astype(np.int64)
             yield pd.DataFrame({
-                "gram": (grams[anchor[first]] >> np.uint64(16)).astype(np.int64),
-                "content": (content >> np.uint64(8)).astype(np.int64),
-                "doc_id": ids[rows[own]],
+                "gram": _decide_here(gram, content, doc_ids),
+                "content": content,
+                "doc_id": doc_ids,
                 "place": (first - starts[own] + offsets[own]) * 64 + strings,
             })
 
 
+def _strings_of(text: str, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash and place of each string in the listed segments of a text."""
+    data, places = np.frombuffer(text.encode(), np.uint8), np.sort(places)
+    for at in range(0, len(data), PIECE):
+        inside = places[(places >= at * 64) & (places < (at + PIECE) * 64)]
+        if not len(inside):
+            continue
+        first, strings = inside // 64 - at, inside % 64
+        start = np.repeat(first, strings) + np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+        found = Hashes(data[at : at + PIECE + 2 * LENGTH]).of(start, start + LENGTH)
+        yield (found >> np.uint64(1)).astype(np.int64), (start + at) * 64 + 1
+
+
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hash, doc_id and place of each string in the listed segments."""
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        string, ids, places = map(np.concatenate, zip(*held))
+        return pd.DataFrame({"string": _decide_here(string, string, ids), "doc_id": ids, "place": places})
+
     for batch in batches:
-        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-            data, places = np.frombuffer(text.encode(), np.uint8), np.sort(places)
-            for at in range(0, len(data), PIECE):
-                inside = places[(places >= at * 64) & (places < (at + PIECE) * 64)]
-                if not len(inside):
-                    continue
-                first, strings = inside // 64 - at, inside % 64
-                start = np.repeat(first, strings) + np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-                found = Hashes(data[at : at + PIECE + 2 * LENGTH]).of(start, start + LENGTH)
-                yield pd.DataFrame({"string": found.view(np.int64), "doc_id": doc_id, "place": (start + at) * 64 + 1})
+        held, size = [], 0
+        for doc_id, text, listed in zip(batch["doc_id"], batch["text"], batch["places"]):
+            for string, places in _strings_of(text, listed):
+                held.append((string, np.full(len(string), doc_id), places))
+                size += len(string)
+                if size >= TOGETHER:
+                    yield rows(held)
+                    held, size = [], 0
+        if held:
+            yield rows(held)
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -130,7 +164,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
         segments.repartition("gram")
         .withColumn("earliest", F.min("doc_id").over(same))
         .withColumn("mixed", F.min("content").over(gram) != F.max("content").over(gram))
-        .withColumn("repeated", F.col("doc_id") > F.col("earliest"))
+        .withColumn("repeated", (F.col("gram") < 0) | (F.col("doc_id") > F.col("earliest")))
         .where("repeated OR mixed").select("doc_id", "place", "repeated"), "repeated-segments",
     )
     open_places = marked.where("NOT repeated").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
@@ -139,7 +173,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     )
     again = stored(
         strings.repartition("string").withColumn("earliest", F.min("doc_id").over(Window.partitionBy("string")))
-        .where("doc_id > earliest").select("doc_id", "place"), "repeated-strings",
+        .where("string < 0 OR doc_id > earliest").select("doc_id", "place"), "repeated-strings",
     )
     return (
         marked.where("repeated").select("doc_id", "place").union(again)
