@@ -46,6 +46,12 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """At most 255, however many zeros lead."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def _emails(text: str) -> Iterator[Span]:
     """One step for each @: what stands before it belongs to one address at most."""
     done, at = 0, text.find("@")
@@ -65,7 +71,7 @@ def base_spans(text: str) -> list[Span]:
     found = list(_emails(text))
     if not DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):

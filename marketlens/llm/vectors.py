@@ -28,6 +28,7 @@ BLOCK = 4_096
 
 def _unit(vectors: pd.Series) -> np.ndarray:
     found = np.array(vectors.tolist(), np.float64)
+    found /= np.abs(found).max(1, keepdims=True)  # squares of extreme components stay finite
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 

@@ -17,6 +17,7 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, per_cell):
     rows = np.concatenate([base, base, base + rng.normal(scale=0.05, size=base.shape), base * 3])
     data = [(i, v.tolist(), i % 2) for i, v in enumerate(rows)]
     data += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, base[0].tolist(), None), (904, [1.0, None], 0), (905, [], 0)]
+    data += [(910, [1e300] + [0.0] * 15, 1), (911, [1e-300] + [0.0] * 15, 1)]
     got = {r["vec_id"]: r for r in vectors.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")).collect()}
     assert len(got) == len(data)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -27,6 +28,7 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, per_cell):
     assert [got[i]["n_links"] for i in range(240)] == (near.sum(1) - 1).tolist()
     assert [got[i]["component_id"] for i in range(240)] == reach.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(900, 906))
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i in (910, 911)] == [(1, 910), (1, 910)]
 
 
 def test_mix_meets_targets(spark):
