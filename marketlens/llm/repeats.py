@@ -5,8 +5,9 @@ suffixes are sorted: each 50-byte string is represented by the least of its 20-b
 hash), and neighbouring strings with the same representative form one segment.  Equal strings have
 the same representative, so
 
-1. segments are brought together by their gram and sorted; one that an earlier document holds in
-   full is removed whole;
+1. sampled splitters deal the segments into ranges by how their gram begins, and each range is
+   sorted by itself; equal grams never lie on both sides of a splitter.  A segment that an earlier
+   document holds in full is removed whole;
 2. only where different segments share a gram, as at the edges of a repeated passage, are their
    strings compared one by one.
 
@@ -112,7 +113,11 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = part[first]
             content = hashes.of(first, first + strings + LENGTH - 1) + strings.astype(np.uint64)
             content, doc_ids = (content >> np.uint64(8)).astype(np.int64), ids[rows[own]]
-            gram = (grams[anchor[first]] >> np.uint64(16)).astype(np.int64)
+            begin = anchor[first]
+            # the first two bytes, then a hash of all: ranges follow the text, and a common
+            # beginning still spreads over several of them
+            gram = (data[begin].astype(np.int64) << 55) | (data[begin + 1].astype(np.int64) << 47)
+            gram |= (grams[begin] >> np.uint64(17)).astype(np.int64)
             yield pd.DataFrame({
                 "gram": _decide_here(gram, content, doc_ids),
                 "content": content,
@@ -161,7 +166,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     )
     gram, same = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
     marked = stored(
-        segments.repartition("gram")
+        segments.repartitionByRange("gram")
         .withColumn("earliest", F.min("doc_id").over(same))
         .withColumn("mixed", F.min("content").over(gram) != F.max("content").over(gram))
         .withColumn("repeated", (F.col("gram") < 0) | (F.col("doc_id") > F.col("earliest")))
