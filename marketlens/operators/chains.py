@@ -1,11 +1,12 @@
 """Heads of blocking chains, found by breadth-first search expressed as DataFrame joins.
 
-Each round joins the current frontier ``(sample, source, node, depth)`` with the edges
-``node -> blocker`` and removes pairs already reached, so every (source, node) pair is kept
-once, at its fewest edges.  Rounds stop when the frontier is empty; the number of rounds is
-the longest shortest path, not the number of sessions.  Every round's frontier is
+The search starts at the heads and goes to the sessions that wait.  Each round joins the newest
+``(sample, blocked session, head, depth)`` rows with the edges to those that wait on the blocked
+session and removes pairs already reached, so every pair is kept once, at its fewest edges, and
+nothing but result rows is ever stored.  Rounds stop when nothing new is reached; the number of
+rounds is the longest shortest path, not the number of sessions.  Every round's frontier is
 checkpointed to the shared checkpoint folder, which keeps the plan shallow and lets a lost
-executor recompute at most one round.  The search is keyed by (sample, node), so a large
+executor recompute at most one round.  The search is keyed by (sample, session), so a large
 sample is spread over the cluster like any other join.
 """
 
@@ -30,43 +31,20 @@ def root_blockers(edges: DataFrame) -> DataFrame:
     root can be reached (it only reaches cycles) gets one row with NULL root and depth.
     """
     shared_dir(edges.sparkSession)
-    e = (
-        edges.select(*SAMPLE, F.col("blocked_pid").alias("src"), F.col("blocking_pid").alias("dst"))
-        .distinct()
+    e = edges.select(*SAMPLE, "blocked_pid", "blocking_pid").distinct().checkpoint()
+    blocked = e.select(*SAMPLE, "blocked_pid").distinct()
+    newest = (
+        e.join(blocked.withColumnRenamed("blocked_pid", "blocking_pid"), [*SAMPLE, "blocking_pid"], "left_anti")
+        .select(*SAMPLE, "blocked_pid", F.col("blocking_pid").alias("root_pid"), F.lit(1).alias("depth"))
         .checkpoint()
     )
-    blocked = e.select(*SAMPLE, F.col("src").alias("pid")).distinct()
-    frontier = e.select(
-        *SAMPLE, F.col("src").alias("source"), F.col("dst").alias("node"), F.lit(1).alias("depth")
-    ).checkpoint()
-    levels = [frontier]
-    while True:
-        step = frontier.join(
-            e.withColumnRenamed("src", "node"), [*SAMPLE, "node"]
-        ).select(*SAMPLE, "source", F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"))
-        seen = reduce(DataFrame.unionByName, levels).select(*SAMPLE, "source", "node")
-        nxt = step.join(seen, [*SAMPLE, "source", "node"], "left_anti").distinct().checkpoint()
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    reached = reduce(DataFrame.unionByName, levels)
-    roots = reached.join(
-        blocked.withColumnRenamed("pid", "node"), [*SAMPLE, "node"], "left_anti"
-    ).select(
-        *SAMPLE,
-        F.col("source").alias("blocked_pid"),
-        F.col("node").alias("root_pid"),
-        F.col("depth").cast("int").alias("depth"),
-    )
-    rootless = (
-        blocked.withColumnRenamed("pid", "blocked_pid")
-        .join(roots.select(*SAMPLE, "blocked_pid").distinct(), [*SAMPLE, "blocked_pid"], "left_anti")
-        .select(
-            *SAMPLE,
-            "blocked_pid",
-            F.lit(None).cast("bigint").alias("root_pid"),
-            F.lit(None).cast("int").alias("depth"),
+    levels = [newest]
+    while not newest.isEmpty():
+        step = e.join(newest.withColumnRenamed("blocked_pid", "blocking_pid"), [*SAMPLE, "blocking_pid"]).select(
+            *SAMPLE, "blocked_pid", "root_pid", (F.col("depth") + 1).alias("depth")
         )
-    )
-    return roots.unionByName(rootless)
+        seen = reduce(DataFrame.unionByName, levels)
+        newest = step.join(seen, [*SAMPLE, "blocked_pid", "root_pid"], "left_anti").distinct().checkpoint()
+        levels.append(newest)
+    # a blocked session that reaches no head keeps one row
+    return blocked.join(reduce(DataFrame.unionByName, levels), [*SAMPLE, "blocked_pid"], "left")

@@ -27,6 +27,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +84,12 @@ def _bucket_expr(cols: list[Column], bounds: list[tuple], lo: int, hi: int) -> C
     ).otherwise(_bucket_expr(cols, bounds, lo, mid))
 
 
+def _boundaries(sample: list[tuple], n_buckets: int) -> list[tuple]:
+    """Distinct, evenly spaced tuples of the sorted sample that part ``n_buckets`` buckets."""
+    sample, step = sorted(sample), len(sample) / n_buckets
+    return sorted({sample[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(sample)})
+
+
 def add_positions(
     df: DataFrame,
     keys: list[SortKey],
@@ -109,12 +117,8 @@ def add_positions(
     if rows_per_bucket:
         n_buckets = max(1, math.ceil(n / rows_per_bucket))
     fraction = min(1.0, n_buckets * OVERSAMPLE / max(n, 1))
-    sample = sorted(
-        tuple(r) for r in keyed.sample(fraction=fraction, seed=17).select(*names).collect()
-    )
-    step = len(sample) / n_buckets
-    picks = {sample[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(sample)}
-    bounds = sorted(picks)
+    sample = keyed.sample(fraction=fraction, seed=17).select(*names).collect()
+    bounds = _boundaries([tuple(r) for r in sample], n_buckets)
     bucketed = keyed.withColumn("__bucket", _bucket_expr(kcols, bounds, 0, len(bounds)))
 
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -145,26 +149,46 @@ def add_positions(
     return out.drop(*names, "__bucket")
 
 
-def ntile_from_position(pos: Column | str, n: int, tiles: int) -> Column:
-    """``NTILE(tiles)`` from a 0-based position among ``n`` rows: equal-count buckets where
-    the first ``n mod tiles`` buckets take one extra row."""
-    p = F.col(pos) if isinstance(pos, str) else pos
-    q, r = divmod(n, tiles)
-    big = r * (q + 1)
-    first = F.floor(p / F.lit(q + 1)) + 1
-    if q == 0:
-        return first.cast("int")
-    rest = F.lit(r) + F.floor((p - F.lit(big)) / F.lit(q)) + 1
-    return F.when(p < F.lit(big), first).otherwise(rest).cast("int")
-
-
-def add_ntile(
-    df: DataFrame, key: SortKey, tiebreak: str, tiles: int, out_col: str, total_rows: int
+def add_ntiles(
+    df: DataFrame, scores: dict[str, SortKey], tiebreak: str, tiles: int, total_rows: int
 ) -> DataFrame:
-    """Add ``NTILE(tiles)`` over the global order ``key, tiebreak``."""
-    pos = f"__pos_{out_col}"
-    with_pos = add_positions(df, [key], tiebreak, pos_col=pos, total_rows=total_rows)
-    return with_pos.withColumn(out_col, ntile_from_position(pos, total_rows, tiles)).drop(pos)
+    """Add, for each name in ``scores``, ``NTILE(tiles)`` over the global order of its key and
+    then ``tiebreak`` (unique and non-NULL).
+
+    The tiles follow from ``tiles - 1`` exact cuts, so the table is never sorted as a whole:
+    rows are counted per bucket, and only the buckets that hold a cut are numbered.
+    """
+    q, r = divmod(total_rows, tiles)
+    starts = [p for p in (t * q + min(t, r) for t in range(1, tiles)) if p < total_rows]
+    cols = {name: [*_numeric_key(df, key), F.col(tiebreak)] for name, key in scores.items()}
+    n_buckets = df.sparkSession.sparkContext.defaultParallelism
+    fraction = min(1.0, n_buckets * OVERSAMPLE / max(total_rows, 1))
+    named = [F.struct(*(c.alias(f"k{i}") for i, c in enumerate(cols[s]))).alias(s) for s in scores]
+    sample = df.sample(fraction=fraction, seed=17).select(*named).collect()
+    buckets = {}
+    for name in scores:
+        bounds = _boundaries([tuple(row[name]) for row in sample], n_buckets)
+        buckets[name] = _bucket_expr(cols[name], bounds, 0, len(bounds))
+    each = F.array(*(F.struct(F.lit(s).alias("score"), b.alias("bucket")) for s, b in buckets.items()))
+    counts = df.select(F.explode(each).alias("at")).groupBy("at.score", "at.bucket").count().collect()
+
+    tile_cols = {}
+    for name in scores:
+        holding, before = [], 0
+        for row in sorted(c for c in counts if c["score"] == name):
+            after = before + row["count"]
+            holding += [(row["bucket"], p - before + 1) for p in starts if before <= p < after]
+            before = after
+        cuts = []
+        if holding:
+            keys = [f"k{i}" for i in range(len(cols[name]))]
+            inside = df.select(*(c.alias(k) for c, k in zip(cols[name], keys)), buckets[name].alias("bucket"))
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy(*keys))
+            is_cut = reduce(or_, [(F.col("bucket") == b) & (F.col("place") == p) for b, p in holding])
+            found = inside.where(F.col("bucket").isin([b for b, _ in holding])).withColumn("place", place)
+            cuts = sorted(tuple(c) for c in found.where(is_cut).select(*keys).collect())
+        tile_cols[name] = (_bucket_expr(cols[name], cuts, 0, len(cuts)) + 1).cast("int")
+    return df.withColumns(tile_cols)
 
 
 def add_rank_and_running(

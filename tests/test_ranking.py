@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import SortKey, add_ntile, add_positions, add_rank_and_running
+from marketlens.operators.ranking import SortKey, add_ntiles, add_positions, add_rank_and_running
 
 
 def _data(spark, n=2000, seed=7):
@@ -31,11 +32,17 @@ def test_positions_equal_row_number_across_many_buckets(spark):
     assert sorted(got.select("k", "position").collect()) == sorted(want.select("k", "position").collect())
 
 
-def test_ntile_equals_builtin_and_sizes_differ_by_one(spark):
-    df = _data(spark, n=1003)
-    got = add_ntile(df, SortKey("v"), "k", 5, "tile", total_rows=1003)
-    want = df.withColumn("tile", F.ntile(5).over(Window.orderBy(F.asc_nulls_last("v"), "k")))
-    assert sorted(got.select("k", "tile").collect()) == sorted(want.select("k", "tile").collect())
+@pytest.mark.parametrize("n", [0, 1, 3, 5, 1003])
+def test_ntiles_equal_builtin_and_sizes_differ_by_one(spark, n):
+    df = _data(spark, n=n)
+    got = add_ntiles(df, {"tile": SortKey("v"), "top": SortKey("amount", descending=True)}, "k", 5, total_rows=n)
+    want = df.withColumns({
+        "tile": F.ntile(5).over(Window.orderBy(F.asc_nulls_last("v"), "k")),
+        "top": F.ntile(5).over(Window.orderBy(F.desc("amount"), "k")),
+    })
+    assert sorted(got.select("k", "tile", "top").collect()) == sorted(want.select("k", "tile", "top").collect())
+    if not n:
+        return
     sizes = [r["count"] for r in got.groupBy("tile").count().collect()]
     assert max(sizes) - min(sizes) <= 1
 
