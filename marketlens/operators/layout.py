@@ -254,9 +254,8 @@ def column_profile(spark: SparkSession, path: str, table_name: str) -> DataFrame
     """Per column of the table at ``path``: NULL count, exact distinct count, and minimum
     and maximum in the column's own type order, shown as text.
 
-    The table is registered in the catalog and ``ANALYZE TABLE ... FOR ALL COLUMNS`` refreshes
+    The table is registered in the catalog as ``table_name``, a new name, and ``ANALYZE TABLE ... FOR ALL COLUMNS`` refreshes
     the planner's statistics; the returned profile is an exact aggregate in one job."""
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
     spark.catalog.createTable(table_name, path=path, source="parquet")
     spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
     df = spark.table(table_name)

@@ -10,6 +10,8 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.functions.exprs import pretty_size
+from marketlens.operators import layout
 from marketlens.plans import analytics, reports, summaries
 from marketlens.sources.tables import schema
 
@@ -152,3 +154,24 @@ def test_segment_labels_cover_all_score_triples(spark):
         return "Potential Loyalist"
 
     assert all(got[t] == expected(*t) for t in triples)
+
+
+def test_person_orders_cover_all_accounts(shop):
+    got = rows(reports.person_orders(shop["customers"], shop["orders"].union(shop["orders"]), "u1 "), "customer_id", "order_id")
+    assert sorted(got) == [("c1", "o1"), ("c2", "o2")]
+
+
+def test_size_texts(spark):
+    texts = {
+        0: "0 bytes", 10239: "10239 bytes", 10240: "10 kB", 15_000: "15 kB", -20480: "-20 kB",
+        10 * 1024**2: "10 MB", 25 * 1024**3: "25 GB", None: None,
+    }
+    sizes = spark.createDataFrame([(n,) for n in texts], "size long")
+    assert dict(rows(sizes.select("size", pretty_size(F.col("size")).alias("text")), "size", "text")) == texts
+
+
+def test_column_profile(spark, shop, scratch):
+    shop["order_reviews"].select("review_id", "score").write.parquet(f"{scratch}/reviews")
+    assert set(map(tuple, layout.column_profile(spark, f"{scratch}/reviews", "profile_of_reviews").collect())) == {
+        ("review_id", 0, 4, "r1", "r4"), ("score", 1, 3, "2", "5"),
+    }
