@@ -73,3 +73,11 @@ def test_quotations_rebuild_threads(spark):
     assert {i: r["parent_id"] for i, r in got.items()} == {1: None, 2: 1, 3: 2, 4: 1, 5: None, 6: None, 7: None, 8: None}
     assert [got[i]["depth"] for i in range(1, 5)] == [0, 1, 2, 1] and {got[i]["conversation_id"] for i in range(1, 5)} == {1}
     assert [got[i]["text"] for i in (2, 3, 5, 6)] == ["Yes.", "See you then.", "New topic", ""]
+
+
+def test_quotations_reach_below_lost_messages(spark):
+    # mails made up for the test; the third one's answered message is not in the table
+    rows = [(1, "Who brings the tent?"), (2, "\n> Who brings the tent?"), (3, "Good.\n> I can.\n>> Who brings the tent?"),
+            (4, "See you.\n> \n> > Good.\n> > > I can.\n> > > > Who brings the tent?")]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "message_id int, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == {1: None, 2: 1, 3: 1, 4: 3}
