@@ -81,3 +81,12 @@ def test_quotations_reach_below_lost_messages(spark):
             (4, "See you.\n> \n> > Good.\n> > > I can.\n> > > > Who brings the tent?")]
     got = quotations.link_quotations(spark.createDataFrame(rows, "message_id int, text string")).collect()
     assert {r["message_id"]: r["parent_id"] for r in got} == {1: None, 2: 1, 3: 1, 4: 3}
+
+
+def test_common_openings_keep_conversations_apart(spark):
+    # conversations made up for the test; all open alike, some replies come much later
+    rows = [(10 * c + i, text) for c in range(40) for i, text in enumerate(["Hello", f"Question {c}\n> Hello"])]
+    rows += [(1000, "Late\n> Question 3\n> > Hello"), (1001, "Hello\n> Hello")]
+    got = {r["message_id"]: r for r in quotations.link_quotations(spark.createDataFrame(rows, "message_id int, text string")).collect()}
+    assert all(got[10 * c]["parent_id"] is None and got[10 * c + 1]["parent_id"] == 10 * c for c in range(40))
+    assert (got[1000]["parent_id"], got[1000]["conversation_id"], got[1001]["parent_id"]) == (31, 30, 390)
