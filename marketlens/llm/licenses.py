@@ -2,7 +2,8 @@
 
 Words that occur once both in a passage and in the notice anchor the alignment; the longest run of
 anchors in the same order is kept, and the gaps between them are aligned in the same way.  The
-share of the notice's words that align is its coverage.
+share of the notice's words that align is its coverage.  Many notices differ in a name or a version
+number only, so these words must align whatever the coverage.
 """
 
 from __future__ import annotations
@@ -18,6 +19,42 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import WORD
 
+#: Names and versions of the GNU licenses; without a version for notices that give none or another.
+GNU = {
+    "GPL": ("General Public", ""), "GPL-1.0": ("General Public", "1"), "GPL-2.0": ("General Public", "2"), "GPL-3.0": ("General Public", "3"),
+    "LGPL": ("Lesser General Public", ""), "LGPL-2.0": ("Library General Public", "2"),
+    "LGPL-2.1": ("Lesser General Public", "2.1"), "LGPL-3.0": ("Lesser General Public", "3"),
+    "AGPL": ("Affero General Public", ""), "AGPL-3.0": ("Affero General Public", "3"),
+}
+#: Creative Commons conditions by their short names.
+CONDITIONS = {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.1": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    program = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License"
+    publisher = "as published by the Free Software Foundation"
+    if not version:
+        return [f"This work is licensed under the GNU {name} License.", f"{program} {publisher}"]
+    return [
+        f"This work is licensed under the GNU {name} License, version {version}.",
+        f"{program} {publisher}, either version {version} of the License, or (at your option) any later version.",
+        f"{program} version {version} {publisher}.",
+        f"Released under the GNU {name} License, version {version}.",
+    ]
+
+
+def _creative_commons(short: str, version: str) -> list[str]:
+    name = CONDITIONS[short] if version == "4.0" else CONDITIONS[short].replace("NoDerivatives", "NoDerivs")
+    return [
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {CC_VERSIONS[version]} License.",
+    ]
+
+
 #: License notices as their publishers word them, and the usual one-line forms.
 NOTICES = {
     "MIT": [
@@ -27,17 +64,33 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Released under the Apache License 2.0.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD": ["Released under the BSD License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    **{license: _gnu(*named) for license, named in GNU.items()},
+    **{f"CC-{short}-{version}": _creative_commons(short, version) for short in CONDITIONS for version in CC_VERSIONS},
 }
+#: Names, conditions and version numbers tell near-equal notices apart: a notice is found only with all of its own.
+DECISIVE = frozenset(
+    "mit apache bsd isc mozilla eclipse boost gnu general lesser library affero cc cc0 creative "
+    "nc sa nd noncommercial sharealike noderivatives noderivs 1 2 3 4 5".split()
+)
 #: Words too common in any text to point to a notice.
 COMMON = frozenset("a an and any are as at by can following for free in is it may not of on or or that the this to under use with without you".split())
 MIN_COVERAGE = 0.8
@@ -51,15 +104,22 @@ class Notice:
     telling: dict[str, int]
     #: Telling words that a passage of enough coverage must hold.
     needed: int
+    #: Places of the words that must align.
+    decisive: frozenset[int]
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words; v3 counts as 3."""
+    return [w[1:] if w[0] == "v" and w[1:].isdigit() else w for w in WORD.findall(text.lower())]
 
 
 def prepare(notices: dict[str, list[str]], min_coverage: float) -> list[Notice]:
     found = []
     for name, texts in notices.items():
-        for words in (WORD.findall(t.lower()) for t in texts):
+        for words in map(words_of, texts):
             telling = {w: words.index(w) for w in words if w not in COMMON}
             missing = int(len(words) * (1 - min_coverage) + 1e-9)
-            found.append(Notice(name, words, telling, max(1, len(telling) - missing)))
+            found.append(Notice(name, words, telling, max(1, len(telling) - missing), frozenset(i for i, w in enumerate(words) if w in DECISIVE)))
     return found
 
 
@@ -97,31 +157,42 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 def _passages(words: list[str], notice: Notice, places: dict[str, list[int]], min_coverage: float) -> Iterator[tuple[float, int, int]]:
-    """Coverage, first and last word of each passage; passages of one notice do not overlap."""
+    """Coverage, first and last word of each passage; passages of one notice do not overlap.
+
+    Where a similar notice stands next to this one, the alignment may begin in it; of overlapping
+    alignments the one with most words in the shortest passage counts.
+    """
     size, slack, done = len(notice.words), len(notice.words) // 4 + 1, 0
     hits = sorted((p, notice.telling[w]) for w in notice.telling for p in places.get(w, ()))
+    best: tuple[int, int, int] | None = None  # aligned words, first and last word
     for k in range(len(hits) - notice.needed + 1):
         p, within = hits[k]
+        if best and (p > best[2] or best[0] == size == best[2] - best[1] + 1):
+            yield best[0] / size, best[1], best[2]
+            best, done = None, best[2] + 1
         if p < done or hits[k + notice.needed - 1][0] - p > size + slack:
             continue
         start = max(done, p - within - slack)
         pairs = align(notice.words, words[start : p - within + size + slack])
-        if len(pairs) >= min_coverage * size - 1e-9:
-            yield len(pairs) / size, start + pairs[0][1], start + pairs[-1][1]
-            done = start + pairs[-1][1] + 1
+        if len(pairs) >= min_coverage * size - 1e-9 and notice.decisive <= {i for i, _ in pairs}:
+            first, last = start + pairs[0][1], start + pairs[-1][1]
+            if not best or first <= best[2] and (len(pairs), first - last) > (best[0], best[1] - best[2]):
+                best = len(pairs), first, last
+    if best:
+        yield best[0] / size, best[1], best[2]
 
 
 def find_notices(text: str | None, notices: list[Notice], vocabulary: frozenset[str], min_coverage: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, end) of every notice in a whole text, in characters.  Where
     passages overlap, the one that aligns more words stands."""
-    words = WORD.findall((text or "").lower())
+    words = words_of(text or "")
     places: dict[str, list[int]] = {}
     for i, word in enumerate(words):
         if word in vocabulary:
             places.setdefault(word, []).append(i)
     found = [
-        (coverage * len(n.words), coverage, n.license, a, b)
-        for n in notices if sum(w in places for w in n.telling) >= n.needed
+        (round(coverage * len(n.words)), coverage, n.license, a, b)
+        for n in notices if len(n.telling.keys() & places.keys()) >= n.needed and all(n.words[i] in places for i in n.decisive)
         for coverage, a, b in _passages(words, n, places, min_coverage)
     ]
     if not found:
