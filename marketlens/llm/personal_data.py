@@ -5,7 +5,8 @@ fixed pattern, and nobody labelled any.  Three labelers vote on every token that
 pattern of its shape, a gazetteer of known beginnings and harmless tokens, and the words before it.
 Expectation-maximisation over the counts of all vote combinations estimates how reliable each
 labeler is; the resulting probabilities train a classifier on the token's own features, which
-decides.
+decides.  Shape and features say nothing of a token without digits: it is a credential if a field
+name such as "password:" stands before it and it is no word for a missing or usual value.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 #: A token that may be a credential: letters, digits and the signs of common encodings.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]*[0-9][A-Za-z0-9_+/-]*")
+#: A value without digits, and those that give nothing away.
+VALUE = re.compile(r"[=:]\s{0,3}[\"']?([_+/-]*+[A-Za-z][A-Za-z_+/-]*+)(?![0-9])")
+NO_SECRET = re.compile(r"(?i)none|null|nil|true|false|yes|no|on|off|required|optional|string|an?|the|this|that|it|is|to|in|of|and|or|you|we")
 #: Beginnings of well-known access tokens, and endings of harmless tokens with digits.
 KNOWN_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza", "eyJ")
 HARMLESS = re.compile(r"(?i)[0-9]+(?:st|nd|rd|th|s|x|k|m|px|kb|mb|gb|km|kg|am|pm|h)?")
@@ -92,6 +96,14 @@ def _tokens(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, .
         yield m.start(), m.end(), (shape, gazetteer, 2 if named else 0), features
 
 
+def _plain_values(text: str) -> list[tuple[int, int]]:
+    """start and end of the values without digits that a field name calls credentials."""
+    return [
+        m.span(1) for m in VALUE.finditer(text)
+        if FIELD.search(text, max(0, m.start(1) - 40), m.start(1)) and not NO_SECRET.fullmatch(m[1])
+    ]
+
+
 def estimate_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of "yes" for each row of votes, by expectation-maximisation.
 
@@ -148,11 +160,12 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and the credentials outside them."""
     base = base_spans(text)
     tokens = list(_tokens(text)) if DIGIT.search(text) else []
-    if not tokens:
-        return base, []
-    yes = _inputs(np.array([t[3] for t in tokens])) @ weights[:-1] + weights[-1] > 0
+    secrets = _plain_values(text)
+    if tokens:
+        yes = _inputs(np.array([t[3] for t in tokens])) @ weights[:-1] + weights[-1] > 0
+        secrets = sorted(secrets + [(s, e) for (s, e, _, _), y in zip(tokens, yes) if y])
     free = lambda s, e: all(e <= start or end <= s for _, start, end in base)
-    return base, [("secret", s, e) for (s, e, _, _), y in zip(tokens, yes) if y and free(s, e)]
+    return base, [("secret", s, e) for s, e in secrets if free(s, e)]
 
 
 def _said(spans: list[Span]) -> str:
