@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import (
     decontamination,
+    inner_product_search,
     licenses,
     mixing,
     personal_data,
     repeats,
     simhash,
+    token_alignment,
     toxicity,
     url_templates,
     vectors,
@@ -78,3 +81,14 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.token_links(_table(spark, tables_dir, "documents"))
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the largest inner products."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return inner_product_search.top_products(vectors, F.col("vec_id") % 20 == 0, k=20)
