@@ -86,6 +86,12 @@ def category_revenue(items: DataFrame, products: DataFrame, categories: DataFram
         F.sum("price").alias("total_revenue"),
         F.count("price").alias("priced_items"),
     )
+    return category_rows(grouped)
+
+
+def category_rows(grouped: DataFrame, *more: str) -> DataFrame:
+    """The rows of :func:`category_revenue` from the totals of each pair of category names, with
+    ``more`` columns."""
     # the window sees one row per category pair
     grand = F.sum("total_revenue").over(Window.partitionBy())
     return grouped.withColumn("grand_total", grand).select(
@@ -100,6 +106,7 @@ def category_revenue(items: DataFrame, products: DataFrame, categories: DataFram
         half_up_ratio(F.col("total_revenue") * 100, F.col("grand_total"), 2, precision=10).alias(
             "revenue_share_pct"
         ),
+        *more,
     )
 
 
@@ -136,12 +143,22 @@ def seller_totals(
     (seller, review, order) triples.  Items of unknown sellers drop out.
     """
     i = items_view(items, "order_id", "seller_id", "product_id", "price")
-    per_order = i.groupBy("order_id", "seller_id").agg(
+    per_seller = seller_sums(i, reviews_view(reviews, "score"), review_fanout=review_fanout)
+    products = i.select("seller_id", "product_id").distinct().groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("unique_products")
+    )
+    return seller_rows(per_seller.join(products, "seller_id"), sellers)
+
+
+def seller_sums(i: DataFrame, reviews: DataFrame, *by: str, review_fanout: bool = True) -> DataFrame:
+    """Sums per seller, and per ``by`` columns of the order, over items and reviews without repeats.
+    They add up over sets of whole orders."""
+    per_order = i.groupBy(*by, "order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_n"),
     )
-    rev = reviews_view(reviews, "score").groupBy("order_id").agg(
+    rev = reviews.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("r"),
         F.sum(F.col("score").cast("bigint")).alias("score_sum"),
         F.count("score").alias("score_n"),
@@ -153,7 +170,7 @@ def seller_totals(
     else:
         item_w = F.lit(1)
         review_w = F.lit(1)
-    per_seller = j.groupBy("seller_id").agg(
+    return j.groupBy(*by, "seller_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum(F.col("price_sum") * item_w).alias("revenue"),
         F.sum(F.col("price_n") * item_w).alias("priced_rows"),
@@ -161,13 +178,13 @@ def seller_totals(
         F.sum(F.col("score_n") * review_w).alias("score_n"),
         F.sum(F.col("r") * review_w).alias("review_count"),
     )
-    products = i.select("seller_id", "product_id").distinct().groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("unique_products")
-    )
+
+
+def seller_rows(per_seller: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The rows of :func:`seller_totals` from the sums and ``unique_products`` of each seller."""
     s = trim_ids(sellers.select("seller_id", "city", "state"), "sellers")
     return (
-        per_seller.join(products, "seller_id")
-        .join(s, "seller_id")
+        per_seller.join(s, "seller_id")
         .select(
             "seller_id",
             "city",
@@ -188,7 +205,12 @@ def seller_performance(
     items: DataFrame, sellers: DataFrame, reviews: DataFrame, review_fanout: bool = True
 ) -> DataFrame:
     """Per-seller orders, products, revenue, mean price, mean review score and review rows."""
-    return seller_totals(items, sellers, reviews, review_fanout).select(
+    return performance_columns(seller_totals(items, sellers, reviews, review_fanout))
+
+
+def performance_columns(totals: DataFrame) -> DataFrame:
+    """The columns of :func:`seller_performance`."""
+    return totals.select(
         "seller_id",
         F.col("state").alias("seller_state"),
         "total_orders",

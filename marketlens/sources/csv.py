@@ -9,8 +9,9 @@
 * Records with too few or too many fields, or with a value that does not fit its column's type,
   are set aside, not returned.
 
-Multi-line records cannot be split inside a file, so each such file is read by one task; tables
-without free text need no ``multi_line`` and are split.
+Files with multi-line records cannot be split, so each is read by one task.  Whether a table has any
+is found by one look at its lines: a field that goes on in the next line leaves a quote unclosed.
+Files of other tables are split.
 """
 
 from __future__ import annotations
@@ -40,9 +41,13 @@ def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, parsed: str | None = None, multi_line: bool = True
-) -> tuple[DataFrame, DataFrame]:
+def has_multi_line_records(spark: SparkSession, path: str) -> bool:
+    """Whether some line of the files at ``path`` ends inside a quoted field."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, parsed: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read CSV at ``path`` into ``schema`` by position.  Returns ``(rows, rejected)``: typed rows,
     and the raw fields of the other records with the whole record (if its fields are too few or
     too many) and ``unparsed``, the columns whose value does not fit.
@@ -53,7 +58,7 @@ def read_csv(
     raw = (
         spark.read.schema(raw_schema)
         .option("header", True)
-        .option("multiLine", multi_line)
+        .option("multiLine", has_multi_line_records(spark, path))
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _NEVER)

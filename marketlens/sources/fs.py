@@ -55,16 +55,5 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        data = bytearray()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            data.extend(bytes(buf[:n]))
-        return data.decode("utf-8")
-    finally:
-        stream.close()
+    """The text of one small file."""
+    return spark.read.text(path, wholetext=True).first()[0]

@@ -40,8 +40,6 @@ from marketlens.sources.tables import ID_COLUMNS, SHOP_TABLES, schema
 
 #: Rejected values that a join may send to every task; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
-#: Tables whose CSV fields may hold newlines; files of the others are split.
-FREE_TEXT = {"order_reviews"}
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 
 
@@ -181,9 +179,7 @@ def import_csv(spark: SparkSession, files: dict[str, str], out: str) -> DataFram
     raw, counts = {}, []
     for table in SHOP_TABLES:
         run = uuid.uuid4().hex[:12]
-        rows, unreadable = read_csv(
-            spark, files[table], schema(table), f"{out}/_records/{table}-{run}", multi_line=table in FREE_TEXT
-        )
+        rows, unreadable = read_csv(spark, files[table], schema(table), f"{out}/_records/{table}-{run}")
         unreadable.write.mode("error").parquet(f"{out}/_unreadable/{table}/attempt={run}")
         found = spark.read.schema(unreadable.schema).parquet(f"{out}/_unreadable/{table}/attempt={run}").agg(
             F.count_if(F.col(CORRUPT).isNotNull()), F.count_if(F.col(CORRUPT).isNull())

@@ -67,6 +67,6 @@ def test_refreshes_count_up_by_one(spark, data_root, scratch):
 def test_csv_sets_unparsable_values_aside(spark, scratch):
     (spark.createDataFrame([("a,b",), ("1,x",), ("abc,y",), (",z",), ("4",)], "value string").coalesce(1).write.text(f"{scratch}/csv"))
     schema = spark.createDataFrame([], "n int, t string").schema
-    rows, rejected = read_csv(spark, f"{scratch}/csv", schema, multi_line=False)
+    rows, rejected = read_csv(spark, f"{scratch}/csv", schema)
     assert rows.count() == 2 and as_rows(rows.collect()) == as_rows([(1, "x"), (None, "z")])
     assert {r["n"]: r["unparsed"] for r in rejected.collect()} == {"abc": ["n"], "4": []}
