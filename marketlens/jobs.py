@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import chains, layout, quality
 from marketlens.operators.ranking import SortKey
-from marketlens.plans import analytics, baskets, fulfilment, reports, sketches, store, summaries, workload
+from marketlens.plans import activity, analytics, baskets, fulfilment, reports, sketches, store, summaries, workload
 from marketlens.session import run_dir
 from marketlens.sources import fs, loader, snapshot
 from marketlens.sources.tables import FILE_NAMES, SCHEMAS, SHOP_TABLES, read_table, table_path
@@ -267,6 +267,16 @@ def root_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chains.root_blockers(workload.blocking_edges(read_table(spark, tables_dir, "session_log")))
 
 
+def lock_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each blocked session the last change that its blocker's user had finished."""
+    return activity.lock_suspects(*_t(spark, tables_dir, "session_log", "query_log"))
+
+
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most statements that ran at once, per server and hour."""
+    return activity.peak_concurrency(*_t(spark, tables_dir, "query_log"))
+
+
 def connection_usage(spark: SparkSession, tables_dir: str, datname: str = "shop") -> DataFrame:
     """Sessions by state per sample of one database, beside the connection limit."""
     return workload.connection_usage(read_table(spark, tables_dir, "session_log"), datname)
