@@ -32,51 +32,69 @@ def _shingles(words: list[str], length: int) -> set[str]:
 
 
 @dataclass
-class Items:
-    """Sketches of some test items: ``hashes`` is sorted, ``item`` names each hash's item."""
+class Sketch:
+    """Minimal hashes of the items whose shingles have ``length`` words: ``hashes`` is sorted, ``item``
+    names the item of each."""
 
-    ids: list[int]
-    shingles: list[set[str]]
+    length: int
     hashes: np.ndarray
     item: np.ndarray
     leading: np.ndarray
-    length: int
+
+    def hit(self, words: np.ndarray) -> set[int]:
+        """Positions of the items that share a minimal hash with a text of these word hashes."""
+        if len(words) < self.length:
+            return set()
+        found = shingle_hashes(words, self.length)
+        found = np.unique(found[self.leading[(found >> np.uint64(44)).astype(np.int64)]])
+        low, high = np.searchsorted(self.hashes, found), np.searchsorted(self.hashes, found, "right")
+        return {int(i) for a, b in zip(low, high) for i in self.item[a:b]}
+
+
+@dataclass
+class Items:
+    """Some test items with their shingles, and a sketch of them for each shingle length."""
+
+    ids: list[int]
+    shingles: list[set[str]]
+    sketches: list[Sketch]
     min_containment: float
 
     def within(self, text: str | None, hashes: WordHashes) -> list[tuple[int, float]]:
         """(position of the item, containment) of every item that the text contains."""
-        words = WORD.findall((text or "").lower())
-        found = shingle_hashes(hashes.of(words), self.length)
-        found = np.unique(found[self.leading[(found >> np.uint64(44)).astype(np.int64)]])
-        low, high = np.searchsorted(self.hashes, found), np.searchsorted(self.hashes, found, "right")
-        hit = {int(i) for a, b in zip(low, high) for i in self.item[a:b]}
-        if not hit:
-            return []
-        own = _shingles(words, self.length)
-        shares = ((i, len(self.shingles[i] & own) / len(self.shingles[i])) for i in sorted(hit))
-        return [(i, share) for i, share in shares if share >= self.min_containment]
+        words, found = WORD.findall((text or "").lower()), []
+        hashed = hashes.of(words)
+        for sketch in self.sketches:
+            hit = sketch.hit(hashed)
+            if hit:
+                own = _shingles(words, sketch.length)
+                found += [(i, len(self.shingles[i] & own) / len(self.shingles[i])) for i in hit]
+        return sorted((i, share) for i, share in found if share >= self.min_containment)
 
 
 def sketch_items(rows: list[tuple[int, str]], length: int, min_containment: float) -> Items:
-    """Items without words are left out: every text would contain them."""
-    hashes, ids, shingles, sketch, item = WordHashes(), [], [], [], []
+    """Items of fewer than ``length`` words have one shingle, all of it.  Items without words are left
+    out: every text would contain them."""
+    hashes, ids, shingles = WordHashes(), [], []
+    sketched: dict[int, list[np.ndarray]] = {}
     for item_id, text in rows:
         words = WORD.findall((text or "").lower())
         if words:
-            found = np.unique(shingle_hashes(hashes.of(words), length))
+            own = min(length, len(words))
+            found = np.unique(shingle_hashes(hashes.of(words), own))
             largest = 2 ** int(len(found)).bit_length() - 1  # of the item's size partition
             missing = int(largest * (1 - min_containment) + 1e-9)
             least = found[: missing + 1]
-            sketch.append(least)
-            item.append(np.full(len(least), len(ids)))
+            sketched.setdefault(own, []).append(np.stack([least, np.full(len(least), len(ids), np.uint64)]))
             ids.append(item_id)
-            shingles.append(_shingles(words, length))
-    flat = np.concatenate(sketch) if sketch else np.zeros(0, np.uint64)
-    order = np.argsort(flat)
-    leading = np.zeros(1 << 20, bool)
-    leading[(flat >> np.uint64(44)).astype(np.int64)] = True
-    at = np.concatenate(item)[order] if item else np.zeros(0, np.int64)
-    return Items(ids, shingles, flat[order], at, leading, length, min_containment)
+            shingles.append(_shingles(words, own))
+    sketches = []
+    for own, parts in sorted(sketched.items()):
+        flat, item = np.concatenate(parts, axis=1)
+        order, leading = np.argsort(flat), np.zeros(1 << 20, bool)
+        leading[(flat >> np.uint64(44)).astype(np.int64)] = True
+        sketches.append(Sketch(own, flat[order], item[order].astype(np.int64), leading))
+    return Items(ids, shingles, sketches, min_containment)
 
 
 def item_passes(benchmark: DataFrame, length: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT) -> Iterator[Items]:
@@ -90,8 +108,8 @@ def item_passes(benchmark: DataFrame, length: int = SHINGLE_WORDS, min_containme
 def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment): one row for each item that a row of ``docs`` contains.
 
-    Words are compared in lower case without punctuation.  A text of fewer than five words has one
-    shingle, all of it.  NULL and empty texts contain nothing and are contained in nothing.
+    Words are compared in lower case without punctuation.  An item of fewer than ``length`` words is
+    contained where all of it stands in a row.  Repeated rows are answered each.  NULL and empty texts contain nothing and are contained in nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None

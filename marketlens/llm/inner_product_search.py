@@ -175,6 +175,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
             scores = products(_matrix(part["vector"], width), rows)
             scores[own[:, None] == ids] = np.iinfo(np.int64).min
             row, column = best_of(scores, k)
+            least = part["least"].astype(np.float64).fillna(-np.inf).to_numpy()
+            enough = scores[row, column] >= (least - 1e-15 * np.abs(least))[row]  # of large scores, more than enough
+            row, column = row[enough], column[enough]
             found.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[column], "score": scores[row, column]}))
         found = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return found[found["query_id"] != found["vec_id"]]
@@ -187,7 +190,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
         least = queries.withColumn("least", F.lit(None).cast("long")) if best is None else queries.join(
             best.where(F.col("rank") == k).select("query_id", F.col("score").alias("least")), "query_id", "left"
         )
-        chosen = stored(least.mapInPandas(visits(first, end), "query_id long, vector array<int>, least long, ring int").drop("least"), "ring-visits")
+        chosen = stored(least.mapInPandas(visits(first, end), "query_id long, vector array<int>, least long, ring int"), "ring-visits")
         sizes = chosen.groupBy("ring").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("shares"))
         sizes = stored(sizes.join(spark.createDataFrame(rings[["ring", "n"]]), "ring").select("ring", "shares", parts.alias("parts")), "ring-sizes")
         if sizes.isEmpty():
@@ -198,7 +201,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
         asked = chosen.join(sizes, "ring").withColumn("share", own("query_id", "shares")).withColumn("part", every("parts"))
         held = index.join(sizes, "ring").withColumn("part", own("vec_id", "parts")).withColumn("share", every("shares"))
         block = ["ring", "share", "part"]
-        asked = asked.select("query_id", "vector", *(F.col(c).alias(c) for c in block))
+        asked = asked.select("query_id", "vector", "least", *(F.col(c).alias(c) for c in block))
         held = held.select("vec_id", "vector", *(F.col(c).alias(c) for c in block))
         found = asked.groupBy(*block).cogroup(held.groupBy(*block)).applyInPandas(compare, "query_id long, vec_id long, score long")
         if best is not None:

@@ -1,12 +1,12 @@
 """Personal data in texts: exact patterns, and credentials found by weak supervision.
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns.  Credentials have no
-fixed pattern, and nobody labelled any.  Three labelers vote on every token that holds a digit: a
-pattern of its shape, a gazetteer of known beginnings and harmless tokens, and the words before it.
+fixed pattern, and nobody labelled any.  Candidates are the tokens that hold a digit and the values
+after field names such as "password:", up to the next blank or closing quote.  Three labelers vote
+on each: its shape, a gazetteer of known beginnings and harmless values, and the words around it.
 Expectation-maximisation over the counts of all vote combinations estimates how reliable each
-labeler is; the resulting probabilities train a classifier on the token's own features, which
-decides.  Shape and features say nothing of a token without digits: it is a credential if a field
-name such as "password:" stands before it and it is no word for a missing or usual value.
+labeler is.  The resulting probabilities train a classifier on the votes and the candidate's own
+features, which decides.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -33,13 +34,21 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 #: A token that may be a credential: letters, digits and the signs of common encodings.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]*[0-9][A-Za-z0-9_+/-]*")
-#: A value without digits, and those that give nothing away.
-VALUE = re.compile(r"[=:]\s{0,3}[\"']?([_+/-]*+[A-Za-z][A-Za-z_+/-]*+)(?![0-9])")
-NO_SECRET = re.compile(r"(?i)none|null|nil|true|false|yes|no|on|off|required|optional|string|an?|the|this|that|it|is|to|in|of|and|or|you|we")
-#: Beginnings of well-known access tokens, and endings of harmless tokens with digits.
+#: What is assigned: to the closing quote, or to the next blank without punctuation at its end.
+ASSIGNED = re.compile("[=:]")
+VALUE = re.compile(r"""[ \t]{0,3}(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)\]}]))""")
+#: A name at its start, after an underscore or as a part in camel case, before what it is assigned.
+FIELD = re.compile(
+    r"(?:\b|_|(?<=[a-z])(?=[A-Z]))(?i:key|token|secret|password|passwd|pwd|credential|auth)[\"']?[ \t]{0,3}$"
+)
+#: Beginnings of well-known access tokens, and values that give nothing away.
 KNOWN_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza", "eyJ")
-HARMLESS = re.compile(r"(?i)[0-9]+(?:st|nd|rd|th|s|x|k|m|px|kb|mb|gb|km|kg|am|pm|h)?")
-FIELD = re.compile(r"(?i)(?:key|token|secret|password|passwd|pwd|credential|auth)[\"']?\s{0,3}[=:]\s{0,3}[\"']?$")
+HARMLESS = re.compile(
+    r"(?i)[0-9]+(?:st|nd|rd|th|s|x|k|m|px|kb|mb|gb|km|kg|am|pm|h)?|none|null|nil|true|false|yes|no|on|off|required|optional|string"
+)
+PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Whether a sentence goes on after a value.
+GOES_ON = re.compile(r"[ \t]+[^\W\d_]")
 
 
 def _luhn(digits: str) -> bool:
@@ -84,88 +93,111 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def _tokens(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
-    """start, end, votes (0 no, 1 unsure, 2 yes) and features of every token with a digit."""
-    for m in TOKEN.finditer(text):
-        token, letters = m[0], sum(map(str.isalpha, m[0]))
-        named = bool(FIELD.search(text, max(0, m.start() - 40), m.start()))
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """start and end of what stands after the name of a credential field."""
+    done = 0
+    for sign in ASSIGNED.finditer(text):
+        if sign.start() >= done and FIELD.search(text, max(done, sign.start() - 40), sign.start()):
+            value = VALUE.match(text, sign.end())
+            if value:
+                yield value.span(value.lastindex)
+                done = value.end()
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
+    """start, end, votes (0 no, 1 unsure, 2 yes) and features of everything that may be a credential."""
+    values = list(_values(text))
+    inside = lambda m: any(start < m.end() and m.start() < end for start, end in values)
+    tokens = (m for m in TOKEN.finditer(text) if not inside(m)) if DIGIT.search(text) else ()
+    for start, end, named in sorted([(s, e, True) for s, e in values] + [(*m.span(), False) for m in tokens]):
+        token = text[start:end]
+        letters, plain = sum(map(str.isalpha, token)), bool(PLAIN_WORD.fullmatch(token))
         turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
-        shape = 2 if len(token) >= 16 and letters and turns >= 4 else 0 if not letters or len(token) < 6 else 1
+        shape = 2 if len(token) >= 16 and letters and turns >= 4 else 0 if plain or not letters or len(token) < 6 else 1
         gazetteer = 2 if token.startswith(KNOWN_STARTS) else 0 if HARMLESS.fullmatch(token) else 1
-        features = (min(len(token) // 8, 4), min(turns // 2, 4), int(letters > 0), int(named))
-        yield m.start(), m.end(), (shape, gazetteer, 2 if named else 0), features
+        around = 0 if not named else 1 if plain and GOES_ON.match(text, end) else 2
+        yield start, end, (shape, gazetteer, around), (min(len(token) // 8, 4), min(turns // 2, 4), int(letters > 0))
 
 
-def _plain_values(text: str) -> list[tuple[int, int]]:
-    """start and end of the values without digits that a field name calls credentials."""
-    return [
-        m.span(1) for m in VALUE.finditer(text)
-        if FIELD.search(text, max(0, m.start(1) - 40), m.start(1)) and not NO_SECRET.fullmatch(m[1])
-    ]
+#: Every combination of votes; those that no text holds count as this many candidates.
+COMBINATIONS = np.array(list(product(range(3), repeat=3)))
+UNSEEN = 1.0
+#: How often each vote is taken to have been seen on false and on true candidates before any text is
+#: read: a labeler says yes more often to true ones, but is often unsure.
+BELIEF = ((2.0, 2.0, 0.5), (0.5, 2.0, 2.0))
 
 
 def estimate_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Probability of "yes" for each row of votes, by expectation-maximisation.
+    """Probability of "yes" for each of COMBINATIONS, by expectation-maximisation.
 
-    Each labeler has its own rates of the three votes for true and for false spans.
+    Each labeler has its own rates of the three votes for true and for false candidates.
     """
-    yes = np.clip(((patterns - 1).mean(1) + 1) / 2, 0.05, 0.95)
+    seen = np.zeros(len(COMBINATIONS))
+    np.add.at(seen, patterns @ np.array([9, 3, 1]), counts)
+    yes = np.clip(COMBINATIONS.mean(1) / 2, 0.05, 0.95)
     for _ in range(rounds):
-        log = np.zeros((2, len(patterns)))
-        for z, weight in enumerate((counts * (1 - yes), counts * yes)):
+        log = np.zeros((2, len(COMBINATIONS)))
+        for z, weight in enumerate((seen * (1 - yes), seen * yes)):
             log[z] += np.log(weight.sum() + 1)
-            for votes in patterns.T:
-                rate = np.bincount(votes, weight, 3) + 0.5
+            for votes in COMBINATIONS.T:
+                rate = np.bincount(votes, weight, 3) + BELIEF[z]
                 log[z] += np.log(rate / rate.sum())[votes]
         yes = 1 / (1 + np.exp(np.clip(log[0] - log[1], -30, 30)))
     return yes
 
 
-def _inputs(features: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.eye(5)[features[:, 0]], np.eye(5)[features[:, 1]], features[:, 2:]], 1)
+def _inputs(votes: np.ndarray, features: np.ndarray | None = None) -> np.ndarray:
+    """One column for each vote and feature value, and a constant."""
+    cast = [np.eye(3)[v] for v in votes.T]
+    own = np.zeros((len(votes), 11))
+    if features is not None:
+        own = np.concatenate([np.eye(5)[features[:, 0]], np.eye(5)[features[:, 1]], features[:, 2:]], 1)
+    return np.concatenate([*cast, own, np.ones((len(votes), 1))], 1)
 
 
 def train(docs: DataFrame) -> np.ndarray:
     """Weights of the span classifier, learned from all texts of ``docs``.
 
-    What reaches the driver is one count per combination of votes and features, at most 2,700.
-    Without any token the classifier finds nothing.
+    What reaches the driver is one count per combination of votes and features, at most 1,350.
+    Without any candidate the classifier finds nothing.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                if text and DIGIT.search(text):
-                    seen.update(votes + features for _, _, votes, features in _tokens(text))
+                seen.update(votes + features for _, _, votes, features in _candidates(text or ""))
         if seen:
             yield pd.DataFrame({"cell": [list(c) for c in seen], "n": list(seen.values())})
 
     cells = docs.select("text").mapInPandas(count, "cell array<int>, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
-    weights = np.zeros(13)
+    size = _inputs(COMBINATIONS).shape[1]
+    weights = np.zeros(size)
     if not cells:
         weights[-1] = -10.0
         return weights
     table, n = np.array([c["cell"] for c in cells]), np.array([c["n"] for c in cells], float)
-    target = estimate_reliability(table[:, :3], n)
-    x = np.concatenate([_inputs(table[:, 3:]), np.ones((len(table), 1))], 1)
-    for _ in range(50):  # Newton's method for logistic regression with a small penalty
+    likely = estimate_reliability(table[:, :3], n)
+    x = np.concatenate([_inputs(table[:, :3], table[:, 3:]), _inputs(COMBINATIONS)])
+    target = np.concatenate([likely[table[:, :3] @ np.array([9, 3, 1])], likely])
+    n = np.concatenate([n, np.full(len(COMBINATIONS), UNSEEN)])
+    # the features count where the votes leave something open
+    penalty = np.concatenate([np.full(9, 0.01), np.full(size - 10, 10.0), [0.01]])
+    for _ in range(50):  # Newton's method for logistic regression
         p = 1 / (1 + np.exp(-x @ weights))
-        slope = x.T @ (n * (p - target)) + 0.1 * weights
-        weights = weights - np.linalg.solve((x.T * (n * p * (1 - p))) @ x + 0.1 * np.eye(13), slope).clip(-2, 2)
+        slope = x.T @ (n * (p - target)) + penalty * weights
+        weights = weights - np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.diag(penalty), slope).clip(-2, 2)
     return weights
 
 
 def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and the credentials outside them."""
-    base = base_spans(text)
-    tokens = list(_tokens(text)) if DIGIT.search(text) else []
-    secrets = _plain_values(text)
-    if tokens:
-        yes = _inputs(np.array([t[3] for t in tokens])) @ weights[:-1] + weights[-1] > 0
-        secrets = sorted(secrets + [(s, e) for (s, e, _, _), y in zip(tokens, yes) if y])
+    base, candidates = base_spans(text), list(_candidates(text))
+    if not candidates:
+        return base, []
+    yes = _inputs(np.array([c[2] for c in candidates]), np.array([c[3] for c in candidates])) @ weights > 0
     free = lambda s, e: all(e <= start or end <= s for _, start, end in base)
-    return base, [("secret", s, e) for s, e in secrets if free(s, e)]
+    return base, [("secret", s, e) for (s, e, _, _), y in zip(candidates, yes) if y and free(s, e)]
 
 
 def _said(spans: list[Span]) -> str:

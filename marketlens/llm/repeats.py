@@ -34,6 +34,8 @@ PIECE = 1 << 19
 #: Strings whose repeats are decided together.
 TOGETHER = 1 << 18
 STEP = 0x9E3779B97F4A7C15
+#: Bits of a place below the number that tells texts of one doc_id apart.
+PLACE_BITS = 37
 
 
 @cache
@@ -89,10 +91,11 @@ def _decide_here(keys: np.ndarray, content: np.ndarray, ids: np.ndarray) -> np.n
 
 
 def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Segments: gram and content hashes, doc_id, and place = 64 x first string + strings."""
+    """Segments: gram and content hashes, doc_id, and place = 64 x first string + strings, below the
+    number of the text."""
     width = LENGTH - GRAM + 1
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
+        ids, numbers = batch["doc_id"].to_numpy(), batch["number"].to_numpy() << PLACE_BITS
         for data, rows, offsets, starts in _pieces(batch):
             hashes, n = Hashes(data), len(data)
             at = np.arange(n - GRAM + 1)
@@ -122,7 +125,7 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "gram": _decide_here(gram, content, doc_ids),
                 "content": content,
                 "doc_id": doc_ids,
-                "place": (first - starts[own] + offsets[own]) * 64 + strings,
+                "place": numbers[rows[own]] + (first - starts[own] + offsets[own]) * 64 + strings,
             })
 
 
@@ -148,9 +151,9 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         held, size = [], 0
-        for doc_id, text, listed in zip(batch["doc_id"], batch["text"], batch["places"]):
+        for doc_id, number, text, listed in zip(batch["doc_id"], batch["number"], batch["text"], batch["places"]):
             for string, places in _strings_of(text, listed):
-                held.append((string, np.full(len(string), doc_id), places))
+                held.append((string, np.full(len(string), doc_id), places + (number << PLACE_BITS)))
                 size += len(string)
                 if size >= TOGETHER:
                     yield rows(held)
@@ -159,8 +162,29 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows(held)
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with ``number``: 0, but from 1 on where one doc_id has several texts."""
+    docs = docs.withColumn("said", F.xxhash64("text"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "said").distinct()
+    several = stored(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    if several.isEmpty():
+        return docs.select("doc_id", "text", F.lit(0).cast("long").alias("number"))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("said"))
+    numbers = stored(texts.join(several, "doc_id", "left_semi").withColumn("number", number), "text-numbers")
+    return docs.join(numbers, ["doc_id", "said"], "left").select(
+        "doc_id", "text", F.coalesce("number", F.lit(0)).cast("long").alias("number")
+    )
+
+
+def _by_text(places: DataFrame) -> DataFrame:
+    """(doc_id, number, places) from rows with a place each."""
+    return places.groupBy("doc_id", F.shiftright("place", PLACE_BITS).alias("number")).agg(
+        F.collect_set(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)).alias("places")
+    )
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
-    """(doc_id, places): runs of strings to remove, each as 64 x first byte + number of strings."""
+    """(doc_id, number, places): runs of strings to remove, each as 64 x first byte + number of strings."""
     segments = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
         _segments, "gram long, content long, doc_id long, place long"
     )
@@ -172,18 +196,15 @@ def repeated_places(docs: DataFrame) -> DataFrame:
         .withColumn("repeated", (F.col("gram") < 0) | (F.col("doc_id") > F.col("earliest")))
         .where("repeated OR mixed").select("doc_id", "place", "repeated"), "repeated-segments",
     )
-    open_places = marked.where("NOT repeated").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    strings = docs.join(open_places, "doc_id").select("doc_id", "text", "places").mapInPandas(
+    open_places = _by_text(marked.where("NOT repeated"))
+    strings = docs.join(open_places, ["doc_id", "number"]).select("doc_id", "number", "text", "places").mapInPandas(
         _strings, "string long, doc_id long, place long"
     )
     again = stored(
         strings.repartition("string").withColumn("earliest", F.min("doc_id").over(Window.partitionBy("string")))
         .where("string < 0 OR doc_id > earliest").select("doc_id", "place"), "repeated-strings",
     )
-    return (
-        marked.where("repeated").select("doc_id", "place").union(again)
-        .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    )
+    return _by_text(marked.where("repeated").select("doc_id", "place").union(again))
 
 
 def kept_bytes(text: str | None, places: np.ndarray | None) -> tuple[bytes, int, int, int]:
@@ -204,10 +225,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every row of ``docs`` (doc_id, text).
 
     Removes each byte covered by a 50-byte string (of the text as UTF-8) that also starts in a
-    document with a smaller doc_id.  NULL texts are empty.  A doc_id stands for one text: rows may
-    repeat both.  Rows without a doc_id lose nothing and take nothing from others.
+    document with a smaller doc_id.  NULL texts are empty.  Rows that share a doc_id take nothing from
+    each other, whether their texts are equal or not.  Rows without a doc_id lose nothing and take nothing from others.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = numbered_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -217,6 +238,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 "n_spans": [f[3] for f in found], "kept_sha256": [hashlib.sha256(f[0]).hexdigest() for f in found],
             })
 
-    return docs.join(repeated_places(docs), "doc_id", "left").mapInPandas(
+    return docs.join(repeated_places(docs), ["doc_id", "number"], "left").mapInPandas(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

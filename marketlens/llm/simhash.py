@@ -174,7 +174,19 @@ def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BIT
 def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one of least doc_id.
 
-    Rows without a doc_id stay, as nothing names them; rows that share a doc_id share its fate.
+    Of rows that share a doc_id and a fingerprint, such as repeated rows, one stays.  Other texts under
+    one doc_id are judged each by itself.
+    Rows without a doc_id stay, as nothing names them.
     """
-    surplus = near_groups(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(surplus, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(near_groups(docs, shingle_words, max_bits), "near-groups")
+    repeated = stored(groups.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated-ids")
+    surplus = groups.where("doc_id <> component_id").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(surplus.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    # few rows: their fingerprints tell which of the rows with their doc_id they are
+    said = F.lower(F.lpad(F.hex(fingerprint(F.col("text"), shingle_words)), 16, "0"))
+    own = groups.where("doc_id = component_id").select(F.col("doc_id").alias("own_id"), F.col("fingerprint").alias("own_print")).distinct()
+    same = (F.col("doc_id") == F.col("own_id")) & (F.col("said") == F.col("own_print"))
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn("said", said).join(own, same, "left_semi")
+    return kept.union(again.dropDuplicates(["doc_id", "said"]).select(*docs.columns))

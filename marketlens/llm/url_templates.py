@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import stored
 
-#: Deeper segments are one wildcard together.
-MAX_DEPTH = 6
 #: A literal segment has at least this many pages and this share of its branch.
 MIN_PAGES, MIN_SHARE = 5, 0.05
 #: Pages that the smoothing counts as if they were labelled.
@@ -44,14 +42,20 @@ def rule_for(rules: list[tuple[str, str]]) -> Column:
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, n, ...) with its template, an array of segments and wildcards."""
+    """``paths`` (host, path, n, ...) with its template, an array of segments and wildcards.
+
+    It goes down the tree until no branch has enough pages for a literal segment; what lies deeper is
+    one wildcard.
+    """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     tree = stored(paths.withColumn("segments", segments).withColumn("template", F.array().cast("array<string>")), "path-tree")
-    deepest = tree.agg(F.max(F.size("segments"))).first()[0] or 0
-    for depth in range(min(deepest, MAX_DEPTH)):
+    depth = 0
+    while True:
         at = F.get("segments", F.lit(depth))
         branch = tree.where(at.isNotNull()).groupBy("host", "template", at.alias("segment")).agg(F.sum("n").alias("pages"))
         whole = branch.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
+        if (whole.agg(F.max("all_pages")).first()[0] or 0) < MIN_PAGES:
+            break
         literal = (
             branch.join(whole, ["host", "template"])
             .where((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= MIN_SHARE * F.col("all_pages")))
@@ -63,7 +67,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
             .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.array_append("template", step)))
             .select(*tree.columns), "path-tree",
         )
-    deeper = F.size("segments") > MAX_DEPTH
+        depth += 1
+    deeper = F.size("segments") > depth
     return tree.withColumn("template", F.when(deeper, F.array_append("template", F.lit("**"))).otherwise(F.col("template")))
 
 

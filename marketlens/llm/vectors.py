@@ -67,11 +67,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> DataFrame:
         .withColumn("dim", F.size("embedding")), "vector-classes",
     )
     n = classes.count()
-    centres = {}
-    if n > PER_CELL:
-        sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_VECTORS).select("dim", "embedding").toPandas()
-        cells = min(MOST_CELLS, math.ceil(n / PER_CELL))
-        centres = {d: fit_centres(_unit(g["embedding"]), cells) for d, g in sample.groupby("dim")}
+    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(max(n, 1))) < FIT_VECTORS).select("dim", "embedding").toPandas()
+    cells = min(MOST_CELLS, max(2, math.ceil(n / PER_CELL)))
+    centres = {d: fit_centres(_unit(g["embedding"]), cells) for d, g in sample.groupby("dim")}
     reach = math.sqrt(2 - 2 * min_cosine) + 1e-9
 
     def to_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

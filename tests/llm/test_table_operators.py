@@ -90,3 +90,18 @@ def test_common_openings_keep_conversations_apart(spark):
     got = {r["message_id"]: r for r in quotations.link_quotations(spark.createDataFrame(rows, "message_id int, text string")).collect()}
     assert all(got[10 * c]["parent_id"] is None and got[10 * c + 1]["parent_id"] == 10 * c for c in range(40))
     assert (got[1000]["parent_id"], got[1000]["conversation_id"], got[1001]["parent_id"]) == (31, 30, 390)
+
+
+def test_signatures_do_not_join_conversations(spark):
+    # mails made up for the test; message 2, which number 4 answers, is lost
+    sign = "\n\nBest regards, Anna"
+    notice = "\n\nThis message may hold confidential data, tell us if it reached you by mistake."
+    mails = {
+        1: f"The boat needs paint before June{sign}", 3: f"Your invoice of May is attached{sign}",
+        4: f"Yes, it is.\n> Is the boat ready?\n>\n> Best regards, Anna\n> > The boat needs paint before June\n> >\n> > Best regards, Anna",
+        5: f"Who is this?\n> I am new here\n>\n> Best regards, Anna",
+        **{n: f"Offer number {n}{notice}" for n in range(10, 40)},
+        50: "No, thanks.\n> A lost offer\n>" + notice.replace("\n\n", "\n> "),
+    }
+    links = quotations.link_quotations(spark.createDataFrame(list(mails.items()), "message_id long, text string"))
+    assert {r["message_id"]: r["parent_id"] for r in links.collect() if r["parent_id"]} == {4: 1}
