@@ -180,7 +180,7 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     """
     groups = stored(near_groups(docs, shingle_words, max_bits), "near-groups")
     repeated = stored(groups.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated-ids")
-    surplus = groups.where("doc_id <> component_id").select("doc_id")
+    surplus = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
     if repeated.isEmpty():
         return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
     kept = docs.join(surplus.union(repeated), "doc_id", "left_anti").select(*docs.columns)
