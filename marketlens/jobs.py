@@ -44,6 +44,11 @@ def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.delivery_delays(*_t(spark, tables_dir, "orders", "order_items", "sellers"))
 
 
+def delivery_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of orders that arrive within n days, per customer state."""
+    return fulfilment.delivery_time_curve(*_t(spark, tables_dir, "orders", "customers"))
+
+
 def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose payments differ from the price and freight of their items."""
     return fulfilment.payment_reconciliation(*_t(spark, tables_dir, "orders", "order_items", "order_payments"))

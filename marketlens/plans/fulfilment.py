@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.exprs import half_up_ratio, month_start
-from marketlens.operators.cleaning import trim_ids
-from marketlens.plans.sqltext import sql_ratio
+from marketlens.functions.exprs import elapsed_days, half_up_ratio, month_start
+from marketlens.operators.cleaning import orders_view, trim_ids
+from marketlens.plans.sqltext import CLEAN_CTES, sql_ratio
 
 MONEY = "decimal(20,2)"
 
@@ -154,3 +154,49 @@ SELECT s.st AS seller_state, c.st AS customer_state, count(*) AS items,
 FROM i JOIN o USING (order_id) JOIN c USING (customer_id) JOIN s USING (seller_id)
 JOIN g a ON a.zip = s.zip JOIN g b ON b.zip = c.zip GROUP BY 1, 2
 """
+
+
+def delivery_time_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """(customer_state, day, at_risk, delivered, delivered_share): the share of a state's orders that
+    arrives within ``day`` days, one row for each number of days after which an order arrived.
+
+    Orders still on their way count as long as they have been followed, up to the latest delivery of
+    all; leaving them out would promise too short times.  Of the ``at_risk`` orders, those not arrived
+    and still followed at that day, ``delivered`` arrive on it, and the shares not arriving multiply
+    (the Kaplan-Meier estimate).  Undelivered orders that were canceled or are unavailable drop out.
+    """
+    last = orders.agg(F.max("delivered_customer_date").alias("latest"))
+    gone = F.col("status").isin("canceled", "unavailable") & F.col("delivered_customer_date").isNull()
+    end = F.coalesce("delivered_customer_date", "latest")
+    followed = (
+        orders_view(orders, "customer_id", "status", "purchase_timestamp", "delivered_customer_date", key="customer_id")
+        .where(F.col("purchase_timestamp").isNotNull() & ~F.coalesce(gone, F.lit(False)))
+        .crossJoin(F.broadcast(last))  # one row
+        .where(end >= F.col("purchase_timestamp"))
+    )
+    states = trim_ids(customers.select("customer_id", F.upper(F.trim("state")).alias("customer_state")), "customers")
+    per_day = followed.join(states, "customer_id", "left").groupBy(
+        "customer_state", elapsed_days(end, F.col("purchase_timestamp")).cast("int").alias("day")
+    ).agg(F.count(F.lit(1)).alias("ended"), F.count("delivered_customer_date").alias("delivered"))
+    # one row per state and number of days
+    later = Window.partitionBy("customer_state").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("customer_state").orderBy("day")
+    at_risk = per_day.withColumn("at_risk", F.sum("ended").over(later)).where("delivered > 0")
+    waiting = F.product(1 - F.col("delivered") / F.col("at_risk")).over(so_far)
+    return at_risk.select("customer_state", "day", "at_risk", "delivered", (1 - waiting).alias("delivered_share"))
+
+
+DELIVERY_TIME_CURVE_SQL = f"""
+WITH {CLEAN_CTES},
+f AS (SELECT upper(trim(c.state)) AS customer_state, o.delivered_customer_date AS done, purchase_timestamp AS start,
+             coalesce(o.delivered_customer_date, (SELECT max(delivered_customer_date) FROM shop_orders)) AS stop
+      FROM o LEFT JOIN c ON c.customer_id = o.customer_id
+      WHERE purchase_timestamp IS NOT NULL
+        AND NOT (coalesce(status, '') IN ('canceled', 'unavailable') AND o.delivered_customer_date IS NULL)),
+n AS (SELECT customer_state, CAST(floor(epoch_us(stop - start) / 86400000000) AS INTEGER) AS day, count(*) AS ended, count(done) AS delivered
+      FROM f WHERE stop >= start GROUP BY ALL),
+k AS (SELECT *, CAST(sum(ended) OVER (PARTITION BY customer_state ORDER BY day DESC) AS BIGINT) AS at_risk FROM n)
+SELECT customer_state, day, at_risk, delivered,
+       1 - product(1 - delivered / at_risk) OVER (PARTITION BY customer_state ORDER BY day) AS delivered_share
+FROM k WHERE delivered > 0
+"""
