@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import chains, layout, quality
 from marketlens.operators.ranking import SortKey
-from marketlens.plans import activity, analytics, baskets, fulfilment, reports, sketches, store, summaries, workload
+from marketlens.plans import activity, analytics, baskets, fulfilment, places, reports, sketches, store, summaries, workload
 from marketlens.session import run_dir
 from marketlens.sources import fs, loader, snapshot
 from marketlens.sources.tables import FILE_NAMES, SCHEMAS, SHOP_TABLES, read_table, table_path
@@ -61,6 +61,16 @@ def shipping_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_sellers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The sellers closest to each zip prefix."""
+    return places.nearest_sellers(*_t(spark, tables_dir, "geolocation", "sellers"), n=n)
+
+
+def city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare spellings of cities with the common one that each probably stands for."""
+    return places.city_spellings(*_t(spark, tables_dir, "customers", "sellers", "geolocation"))
+
+
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products bought in one order, and how much more often than chance."""
     return baskets.bought_together(*_t(spark, tables_dir, "order_items"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,35 +256,22 @@ def column_profile(spark: SparkSession, path: str, table_name: str) -> DataFrame
     and maximum in the column's own type order, shown as text.
 
     The table is registered in the catalog as ``table_name``, a new name, and ``ANALYZE TABLE ... FOR ALL COLUMNS`` refreshes
-    the planner's statistics; the returned profile is an exact aggregate in one job."""
+    the planner's statistics.  The returned profile is exact: each column is read by itself and its
+    values are counted, so no row is multiplied by the number of columns."""
     spark.catalog.createTable(table_name, path=path, source="parquet")
     spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
     df = spark.table(table_name)
-    aggs = []
-    for c in df.columns:
-        col = F.col(c)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"{c}__nulls"),
-            F.count_distinct(col).alias(f"{c}__distinct"),
-            F.min(col).cast("string").alias(f"{c}__min"),
-            F.max(col).cast("string").alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    stack = ", ".join(
-        f"'{c}', `{c}__nulls`, `{c}__distinct`, `{c}__min`, `{c}__max`" for c in df.columns
-    )
-    return wide.select(
-        F.expr(
-            f"stack({len(df.columns)}, {stack}) AS "
-            "(column_name, null_count, distinct_count, min_value, max_value)"
-        )
-    ).select(
-        "column_name",
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"),
-        "min_value",
-        "max_value",
-    )
+    profiles = []
+    for name in df.columns:
+        values = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        profiles.append(values.agg(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+        ))
+    return reduce(DataFrame.unionAll, profiles)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

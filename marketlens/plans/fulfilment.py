@@ -96,7 +96,7 @@ WHERE coalesce(i.v, 0) <> coalesce(p.v, 0)
 EARTH_RADIUS_KM = 6371
 
 
-def _distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Great-circle distance between two points given in degrees."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     chord = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
@@ -128,7 +128,7 @@ def shipping_lanes(
         .join(shops.dropDuplicates(), "seller_id")
         .groupBy("from_zip", "seller_state", "to_zip", "customer_state").agg(*again)
         .join(at("from"), "from_zip").join(at("to"), "to_zip")
-        .withColumn("km", _distance_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon")) * F.col("items"))
+        .withColumn("km", distance_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon")) * F.col("items"))
     )
     return lanes.groupBy("seller_state", "customer_state").agg(*again, F.sum("km").alias("km")).select(
         "seller_state", "customer_state", "items", (F.col("km") / F.col("items")).alias("mean_distance_km"),

@@ -144,3 +144,23 @@ def test_restore_of_chosen_tables(spark, scratch):
     rows((5, "y")).write.mode("append").parquet(f"{folder}/b")
     got = snapshot.restore_tables(spark, folder, database, f"{scratch}/new", ["b"])
     assert as_rows(got.collect()) == as_rows([("a", False, 2, True), ("b", False, 1, False)])
+
+
+def test_compared_snapshots(spark, scratch):
+    table = lambda *r: spark.createDataFrame(r, "k int, p decimal(10,6), v string")
+    small = Decimal("0.000001")
+    same, old = table((1, None, "x")), table((1, small, "x"), (1, small, "y"), (2, small, None), (3, None, "z"), (3, None, "z"), (4, small, "w"))
+    new = table((1, small, "y"), (1, small, "x"), (2, small, ""), (3, None, "z"), (5, small, "w"))
+    before, _ = snapshot.snapshot_export({"same": same, "t": old}, scratch, stamp="before")
+    after, _ = snapshot.snapshot_export({"same": same, "t": new}, scratch, stamp="after")
+    keys = {"same": ["k"], "t": ["k", "p"]}
+    want = [("t", ["2", "0.000001"], "changed", 1, 1), ("t", ["3", None], "changed", 2, 1),
+            ("t", ["4", "0.000001"], "removed", 1, 0), ("t", ["5", "0.000001"], "added", 0, 1)]
+    assert as_rows(snapshot.compare_snapshots(spark, before, after, keys).collect()) == as_rows(want)
+    swap = {"added": "removed", "removed": "added", "changed": "changed"}
+    back = [(t, k, swap[c], b, a) for t, k, c, a, b in want]
+    assert as_rows(snapshot.compare_snapshots(spark, after, before, keys).collect()) == as_rows(back)
+    assert snapshot.compare_snapshots(spark, after, after, keys).count() == 0
+    for folder, names in ((f"{scratch}/nothing", keys), (after, {"missing": ["k"]})):
+        with pytest.raises(ValueError):
+            snapshot.compare_snapshots(spark, before, folder, names)
