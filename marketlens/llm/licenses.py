@@ -52,13 +52,50 @@ def _creative_commons(short: str, version: str) -> list[str]:
     return [
         f"Licensed under CC {short} {version}.",
         f"This work is licensed under a Creative Commons {name} {version} {CC_VERSIONS[version]} License.",
+        f"Creative Commons {name} {version} {CC_VERSIONS[version]} License",
     ]
 
 
+#: How the texts of the longer licenses begin.
+HEADINGS = {
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "EPL-1.0": "Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+    "EPL-2.0": "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+#: The conditions of the BSD licenses, without their numbers.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
+
+def _bsd(clauses: int, conditions: str) -> list[str]:
+    return [f"BSD {clauses}-Clause License", f"{clauses}-Clause BSD License", f"Released under the BSD {clauses}-Clause License.",
+            f"Released under the {clauses}-Clause BSD License.", conditions]
+
+
 #: License notices as their publishers word them, and the usual one-line forms.
-NOTICES = {
+WORDINGS = {
     "MIT": [
         "Released under the MIT License.",
+        "The MIT License (MIT)",
+        "MIT License Copyright (c)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
     "Apache-2.0": [
@@ -67,6 +104,8 @@ NOTICES = {
         "Released under the Apache License 2.0.",
     ],
     "BSD": ["Released under the BSD License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD-2-Clause": _bsd(2, BSD_CONDITIONS),
+    "BSD-3-Clause": _bsd(3, f"{BSD_CONDITIONS} {NO_ENDORSEMENT}"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."],
     "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at"],
@@ -86,9 +125,18 @@ NOTICES = {
     **{license: _gnu(*named) for license, named in GNU.items()},
     **{f"CC-{short}-{version}": _creative_commons(short, version) for short in CONDITIONS for version in CC_VERSIONS},
 }
+#: Licenses named without a version, which no tag stands for.
+UNVERSIONED = ("BSD", "GPL", "LGPL", "AGPL")
+#: All that is searched for: wordings, headings and the tags of source files.
+NOTICES = {
+    license: [*texts, *([HEADINGS[license]] if license in HEADINGS else []),
+              *([f"SPDX-License-Identifier: {license}"] if license not in UNVERSIONED else [])]
+    for license, texts in WORDINGS.items()
+}
 #: Names, conditions and version numbers tell near-equal notices apart: a notice is found only with all of its own.
 DECISIVE = frozenset(
-    "mit apache bsd isc mozilla eclipse boost gnu general lesser library affero cc cc0 creative "
+    "mit apache bsd isc mozilla eclipse boost gnu general lesser library affero cc cc0 creative neither "
+    "spdx gpl lgpl agpl mpl epl bsl 0bsd unlicense zlib "
     "nc sa nd noncommercial sharealike noderivatives noderivs 1 2 3 4 5".split()
 )
 #: Words too common in any text to point to a notice.
