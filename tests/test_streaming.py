@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from marketlens.plans import workload
 from marketlens.sources.tables import read_table, schema
 from marketlens.streaming import orders as orders_stream
+from marketlens.streaming import reminders
 from marketlens.streaming import workload as workload_stream
 from tests.conftest import as_rows
 
@@ -103,3 +104,23 @@ def test_order_updates_arrive_late_and_repeated(spark, scratch):
     assert as_rows(got.collect()) == as_rows([
         ("a", "c1", "delivered", day(9), day(1), None, day(4), day(9)), ("b", "c2", "approved", day(2), day(2), day(2), None, None),
     ])
+
+
+def test_review_reminders_across_restarts(spark, scratch):
+    day = lambda n, hour=0: datetime(2018, 1, 1, hour) + timedelta(days=n)
+    paths = [f"{scratch}/{name}" for name in ("orders", "reviews", "reminders", "checkpoint")]
+
+    def arrive(orders, reviews):
+        spark.createDataFrame([(o, f"c-{o}", s, None, None, None, d, None) for o, s, d in orders], schema("orders")).write.mode("append").parquet(paths[0])
+        spark.createDataFrame([("r", o, 5, None, None, c, None) for o, c in reviews], schema("order_reviews")).write.mode("append").parquet(paths[1])
+        reminders.start_review_reminders(spark, *paths).awaitTermination()
+        return sorted((r["order_id"].strip(), r["due_at"]) for r in reminders.read_reminders(spark, paths[2]).collect())
+
+    first = [("silent ", "delivered", day(0, 5)), ("reviewed", "delivered", day(0)), ("late", "delivered", day(0)),
+             ("early", "delivered", day(3)), ("lost", "shipped", day(0)), ("unknown", "delivered", None)]
+    assert arrive(first, [("early", day(-9)), ("reviewed", day(4))]) == []
+    # copies arrive, the review of one order comes when its reminder is due already, and the clock moves on
+    sent = [("late", day(30)), ("silent", day(30, 5))]
+    assert arrive([*first[:2], (None, "delivered", day(40))], [("late", day(30)), (None, day(40))]) == sent
+    # what comes later neither repeats nor withdraws a reminder
+    assert arrive([(None, "delivered", day(90))], [("silent", day(41)), (None, day(90))]) == sent
