@@ -124,3 +124,17 @@ def test_review_reminders_across_restarts(spark, scratch):
     assert arrive([*first[:2], (None, "delivered", day(40))], [("late", day(30)), (None, day(40))]) == sent
     # what comes later neither repeats nor withdraws a reminder
     assert arrive([(None, "delivered", day(90))], [("silent", day(41)), (None, day(90))]) == sent
+
+
+def test_review_years_before_the_delivery_counts(spark, scratch):
+    day = lambda n: datetime(2016, 1, 1) + timedelta(days=n)
+    paths = [f"{scratch}/{name}" for name in ("orders", "reviews", "reminders", "checkpoint")]
+    for orders, reviews in [([(None, day(800))], [("early", day(1)), (None, day(800))]),
+                            ([("early", day(810)), ("silent", day(810)), (None, day(900))], [(None, day(900))])]:
+        spark.createDataFrame([(o, "c", "delivered", None, None, None, d, None) for o, d in orders], schema("orders")).write.mode("append").parquet(paths[0])
+        spark.createDataFrame([("r", o, 5, None, None, c, None) for o, c in reviews], schema("order_reviews")).write.mode("append").parquet(paths[1])
+        query = reminders.start_review_reminders(spark, *paths)
+        query.awaitTermination()
+    assert [r["order_id"].strip() for r in reminders.read_reminders(spark, paths[2]).collect()] == ["silent"]
+    # Python called once per order would take hours on a large shop
+    assert {s["operatorName"] for s in query.lastProgress["stateOperators"]} == {"dedupeWithinWatermark", "symmetricHashJoin"}
