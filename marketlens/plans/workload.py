@@ -27,8 +27,10 @@ SAMPLE = ["server_id", "sample_ts"]
 
 
 def dedupe_query_log(query_log: DataFrame) -> DataFrame:
-    """One row per log line (``entry_id``); late lines are kept."""
-    return query_log.dropDuplicates(["entry_id"])
+    """One row per log line (``entry_id``); late lines are kept.
+
+    Lines are dealt out first: few repeat, so sorting what each task reads would only take memory."""
+    return query_log.repartition("entry_id").dropDuplicates(["entry_id"])
 
 
 DEDUPE_QUERY_LOG_SQL = "SELECT DISTINCT * FROM query_log"

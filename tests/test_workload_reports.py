@@ -107,3 +107,10 @@ def test_health_report(query_log, session_log):
         ("s1", "connections", D("70.00"), D("80.00"), "OK"),
         ("s2", "connections", D("100.00"), D("80.00"), "WARN"),
     }
+
+
+def test_log_lines_are_dealt_out_before_repeats_are_removed(spark, capsys):
+    log = spark.range(10).selectExpr("id AS entry_id", "'SELECT 1' AS query")
+    workload.dedupe_query_log(log.union(log)).explain()
+    below = capsys.readouterr().out.split("Exchange hashpartitioning(entry_id")
+    assert len(below) == 2 and "Aggregate" not in below[1]
