@@ -240,7 +240,8 @@ def compact(
         table.where(share).repartition(1).write.parquet(trial)
         written = table_stats(spark, trial)
         full_size = written["size_bytes"] * before["rows"] / max(written["rows"], 1)
-        n = max(1, math.floor(full_size / target_bytes))
+        # files of 0.6 to 0.9 targets, or one of up to 1.2: no task takes in much more than a file of target size
+        n = max(1, math.floor(full_size / (0.6 * target_bytes)))
     table.repartition(n).write.mode("error").parquet(out)
     after = table_stats(spark, out)
     if after["rows"] != before["rows"]:

@@ -76,6 +76,15 @@ def test_compacted_files_are_near_the_target(spark, data_root, scratch):
     assert sum(size < target / 2 for size in sizes) <= 1
 
 
+def test_no_compacted_file_nears_two_targets(spark, scratch):
+    rows = spark.range(200_000).selectExpr("xxhash64(id) AS value")
+    rows.repartition(20).write.parquet(f"{scratch}/fragments")
+    target = int(200_000 * 8 / 1.8)
+    layout.compact(spark, f"{scratch}/fragments", f"{scratch}/compact", target)
+    sizes = [size for _, size in fs.data_files(spark, f"{scratch}/compact")]
+    assert all(target / 2 < size < 1.25 * target for size in sizes)
+
+
 def test_rows_of_one_key_span_several_files(spark, scratch):
     rows = spark.range(4000).selectExpr("id", "'busy' AS k", "CAST(NULL AS timestamp_ntz) AS t")
     layout.cluster_by_key(rows, "k", f"{scratch}/k")
