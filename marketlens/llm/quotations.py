@@ -5,7 +5,8 @@ without the oldest ones.  With one level of marks removed, a quotation is the or
 own text and what that quoted in turn.  Hashes of both together, of the text alone and of its
 paragraphs link replies to originals.  Every quoted level is looked up, so a reply still finds its
 conversation if the message that it answers is empty, edited or lost.  Whole messages of any level
-come before paragraphs, and greetings, signatures and notices that many messages share link nothing.
+come before paragraphs.  A paragraph that many messages share, such as a signature or notice, tells
+nothing below text that nobody wrote; it links a reply if all that is quoted with it is known.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def passage_hash(text: str) -> int | None:
     return xxhash.xxh64_intdigest(words) - (1 << 63) if words else None
 
 
-#: Words that a paragraph needs to tell one message from others, and most messages that may hold it.
+#: Words that a paragraph needs to tell one message from others, and most messages that may hold it if it stands by unknown text.
 TELLING_WORDS, MOST_HOLDERS = 4, 20
 
 
@@ -56,11 +57,12 @@ def _hashes(passages: Iterable[str]) -> list[int]:
     return [k for k in dict.fromkeys(map(passage_hash, passages)) if k is not None]
 
 
-def _keys(own: str, below: str) -> tuple[list[int], list[int]]:
-    """Hashes of a text with what it quotes and of the text alone, and of its telling paragraphs."""
+def _keys(own: str, below: str) -> tuple[list[int], list[int], list[int]]:
+    """Hashes of a text with what it quotes and of the text alone, of its telling paragraphs, and of all paragraphs."""
     whole = _hashes([f"{own}\n{below}" if own else "", own])
-    paragraphs = (p for p in re.split(r"\n\s*\n", own) if len(p.split()) >= TELLING_WORDS)
-    return whole, [k for k in _hashes(paragraphs) if k not in whole]
+    paragraphs = re.split(r"\n\s*\n", own)
+    telling = _hashes(p for p in paragraphs if len(p.split()) >= TELLING_WORDS)
+    return whole, [k for k in telling if k not in whole], _hashes(paragraphs)
 
 
 def _nearest_originals(parsed: DataFrame) -> DataFrame:
@@ -75,12 +77,23 @@ def _nearest_originals(parsed: DataFrame) -> DataFrame:
     placed = parsed.withColumn("range", _bucket_expr([F.col("message_id")], bounds, 0, len(bounds)))
     paragraphs = placed.select("message_id", "range", F.explode("paragraphs").alias("key"))
     common = paragraphs.groupBy("key").count().where(F.col("count") > MOST_HOLDERS)
+    # shared paragraphs have keys of their own, so that they never stand before a whole message
+    shared = F.xxhash64("key").alias("key")
     originals = (
         placed.select("message_id", "range", F.explode("originals").alias("key"))
         .union(paragraphs.join(common, "key", "left_anti").select("message_id", "range", "key"))
+        .union(paragraphs.join(common, "key", "left_semi").select("message_id", "range", shared))
         .select("message_id", "range", F.lit(None).cast("int").alias("rank"), "key")
     )
-    quotes = placed.select("message_id", "range", F.posexplode("wanted").alias("rank", "key"))
+    pieces = placed.select("message_id", "range", F.size("wanted").alias("others"), F.posexplode("pieces").alias("place", "piece")).select(
+        "message_id", "range", (F.col("others") + F.col("place")).alias("rank"), "piece.level", "piece.key"
+    )
+    known = parsed.select(F.explode("held").alias("key")).distinct()
+    with_unknown = pieces.join(known, "key", "left_anti").select("message_id", "level").distinct()
+    quotes = placed.select("message_id", "range", F.posexplode("wanted").alias("rank", "key")).union(
+        pieces.join(common, "key", "left_semi").join(with_unknown, ["message_id", "level"], "left_anti")
+        .select("message_id", "range", "rank", shared)
+    )
     passages = originals.union(quotes).withColumn("original", F.when(F.col("rank").isNull(), F.col("message_id")))
 
     # a message's quotations stand before its own passages, which they cannot quote
@@ -114,14 +127,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             rows = []
             for message_id, text in zip(batch["message_id"], batch["text"]):
                 levels = split_levels(text)
-                whole, paragraphs = zip(*(_keys(said, levels.get(depth + 1, "")) for depth, said in levels.items()))
+                whole, paragraphs, every = zip(*(_keys(said, levels.get(depth + 1, "")) for depth, said in levels.items()))
                 wanted = list(dict.fromkeys(chain(*whole[1:], *paragraphs[1:])))
-                rows.append((message_id, levels[0], whole[0], paragraphs[0], wanted))
-            yield pd.DataFrame(rows, columns=["message_id", "text", "originals", "paragraphs", "wanted"])
+                pieces = [{"level": level, "key": k} for level, keys in enumerate(every[1:]) for k in keys]
+                rows.append((message_id, levels[0], whole[0], paragraphs[0], every[0], wanted, pieces))
+            yield pd.DataFrame(rows, columns=["message_id", "text", "originals", "paragraphs", "held", "wanted", "pieces"])
 
     parsed = stored(
         messages.select(F.col("message_id").cast("long").alias("message_id"), "text")
-        .mapInPandas(parse, "message_id long, text string, originals array<long>, paragraphs array<long>, wanted array<long>"), "messages",
+        .mapInPandas(parse, "message_id long, text string, originals array<long>, paragraphs array<long>, held array<long>, "
+                     "wanted array<long>, pieces array<struct<level: int, key: long>>"), "messages",
     )
     parents = (
         _nearest_originals(parsed.where("message_id IS NOT NULL")).groupBy("message_id")

@@ -92,6 +92,15 @@ def test_common_openings_keep_conversations_apart(spark):
     assert (got[1000]["parent_id"], got[1000]["conversation_id"], got[1001]["parent_id"]) == (31, 30, 390)
 
 
+def test_replies_that_quote_only_shared_paragraphs_find_the_last_holder(spark):
+    # mails made up for the test
+    first, second = "The ferry leaves at nine every morning.", "Please bring your ticket and some warm clothes."
+    mails = {n: f"Dear guest {n}\n\n{first}\n\n{second}" for n in range(10, 40)}
+    mails |= {50: f"Thanks.\n> {second}", 51: f"We will.\n> {first}\n>\n> {second}", 52: f"Why?\n> Bring no dogs\n>\n> {second}"}
+    links = quotations.link_quotations(spark.createDataFrame(list(mails.items()), "message_id long, text string"))
+    assert {r["message_id"]: r["parent_id"] for r in links.collect() if r["parent_id"]} == {50: 39, 51: 39}
+
+
 def test_signatures_do_not_join_conversations(spark):
     # mails made up for the test; message 2, which number 4 answers, is lost
     sign = "\n\nBest regards, Anna"
