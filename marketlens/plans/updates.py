@@ -2,21 +2,22 @@
 
 The arrived rows are kept by the month of their order, and each month has its own partial sums.  A
 delivery touches few months: those of its orders, and those of older orders that got an item or a
-review.  Only their rows are read and summed again; the summaries are then added up from the partial
-sums of all months.  Which month an order belongs to is looked up in an index of order ids.
+review.  Only their rows are read and summed again, and only for the sums that the arrived tables
+enter; the summaries are then added up from the partial sums of all months.  Which month an order
+belongs to is looked up among the stored orders.
 
-Rows that repeat count once, in one delivery or in several, so a delivery may be sent again or
-resumed after a stop.  Items and reviews that come before their order wait in a part of their own,
-which every update sorts anew.
+A delivery is stored beside the older rows of its months, which are not written again.  Rows that
+repeat count once, in one delivery or in several, so a delivery may be sent again or resumed after a
+stop.  Items and reviews that come before their order wait in a part of their own, which every update
+sorts anew.  So is a month that lies in many folders: this merges them and drops what repeats.
 
 Layout under a store root::
 
-    <root>/rows/<table>/<attempt>/part=<month>      what arrived, by month of the order
-    <root>/sums/<kind>/<attempt>/part=<month>       partial sums
-    <root>/orders/<attempt>                         index: order id and month
+    <root>/rows/<table>/attempt=<attempt>/part=<month>   what arrived, by month of the order
+    <root>/sums/<kind>/attempt=<attempt>/part=<month>    partial sums
     <root>/summaries/<name>/<attempt>
-    <root>/versions/<attempt>                       which attempt holds each month and index entry
-    <root>/_published/<k>.<attempt>                 marker: that attempt is version k
+    <root>/versions/<attempt>                            which attempts hold each month's rows and sums
+    <root>/_published/<k>.<attempt>                      marker: that attempt is version k
 
 The marker is created last and at once, so readers see all summaries of one version or of the next.
 What a stopped update leaves behind is never read.
@@ -35,18 +36,27 @@ from marketlens.functions.exprs import month_label
 from marketlens.operators.cleaning import trim_ids, unique_rows
 from marketlens.plans import summaries
 from marketlens.sources import fs
-from marketlens.sources.tables import schema
+from marketlens.sources.tables import column_names, schema
 
-TABLES = ("orders", "order_items", "order_reviews")
+#: The columns kept of each table.  An item is told from others by its whole row.
+TABLES = {
+    "orders": ["order_id", "customer_id", "purchase_timestamp"],
+    "order_items": column_names("order_items"),
+    "order_reviews": ["review_id", "order_id", "score"],
+}
 SUMMARIES = ("monthly_sales", "category_revenue", "seller_performance")
 #: Parts for rows of orders without a purchase time, and of orders that have not arrived.
 UNDATED, WAITING = "undated", "waiting"
+#: A month of a table that lies in so many folders is merged by the next update.
+MOST_FOLDERS = 30
 SUMS = {
     "months": "part string, month timestamp_ntz, order_count bigint, unique_customers bigint, product_revenue decimal(20,2), "
     "freight_revenue decimal(20,2), total_revenue decimal(20,2), avg_order_value decimal(12,2)",
     "sales": "part string, known boolean, category_name string, product_id string, seller_id string, revenue decimal(20,2), priced bigint, orders bigint",
     "sellers": "part string, seller_id string, total_orders bigint, revenue decimal(38,2), priced_rows bigint, score_sum bigint, score_n bigint, review_count bigint",
 }
+#: The tables that each kind of partial sums is made from.
+SOURCES = {"months": ("orders", "order_items"), "sales": ("order_items",), "sellers": ("order_items", "order_reviews")}
 
 
 def versions(spark: SparkSession, root: str) -> dict[int, str]:
@@ -65,45 +75,52 @@ def read_summary(spark: SparkSession, root: str, name: str, version: int | None
     return spark.read.parquet(f"{root}/summaries/{name}/{published[version or max(published)]}")
 
 
-def _parts(spark: SparkSession, folder: str, ddl: str, held: dict[str, str]) -> DataFrame:
-    """The rows of the parts in ``held`` (part to attempt)."""
-    there = {a: set(fs.list_names(spark, f"{folder}/{a}")) for a in set(held.values())}
-    paths = [(a, f"{folder}/{a}/part={part}") for part, a in held.items() if f"part={part}" in there[a]]
-    found = spark.createDataFrame([], ddl)
-    for attempt in sorted({a for a, _ in paths}):
-        reader = spark.read.schema(ddl).option("basePath", f"{folder}/{attempt}")
-        found = found.unionByName(reader.parquet(*(p for a, p in paths if a == attempt)))
-    return found
+def _parts(spark: SparkSession, folder: str, ddl: str, held: dict[str, list[str]]) -> DataFrame:
+    """The rows of the parts in ``held`` (part to attempts)."""
+    paths = [f"{folder}/attempt={a}/part={part}" for part, attempts in held.items() for a in attempts]
+    if not paths:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(f"{ddl}, attempt string").option("basePath", folder).parquet(*paths).drop("attempt")
 
 
-def _write_parts(rows: DataFrame, path: str) -> None:
-    """``rows`` by ``part``: few files for a small part, several tasks for a large one."""
+def _write_parts(rows: DataFrame, folder: str, attempt: str) -> set[str]:
+    """Write ``rows`` by ``part``: few files for a small part, several tasks for a large one.  Returns the parts."""
+    path = f"{folder}/attempt={attempt}"
     rows.hint("rebalance", "part").write.mode("error").partitionBy("part").parquet(path)
+    names = fs.list_names(rows.sparkSession, path)
+    return {n.removeprefix("part=") for n in names if n.startswith("part=")}
 
 
 def _row_schema(table: str) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema(table)) + ", part string"
+    return ", ".join(f"{c} {schema(table)[c].dataType.simpleString()}" for c in TABLES[table]) + ", part string"
+
 
+def _month_sums(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return summaries.monthly_sales(orders, items.drop("part")).withColumn("part", month_label("month"))
 
-def _partial_sums(rows: dict[str, DataFrame], products: DataFrame) -> dict[str, DataFrame]:
-    """Figures of each part that add up over parts, since an order lies in one part only."""
-    items = unique_rows(rows["order_items"], "order_items", "order_id")
-    reviews = unique_rows(rows["order_reviews"].select("review_id", "order_id", "score"), "order_reviews", "order_id")
-    months = summaries.monthly_sales(rows["orders"], rows["order_items"].drop("part"))
+
+def _sale_sums(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales of each product by each seller, and a row without them for the orders of each category."""
+    items = unique_rows(items, "order_items", "order_id")
     categories = trim_ids(products.select("product_id", "category_name", F.lit(True).alias("known")), "products")
-    sold = items.join(categories, "product_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    known = F.coalesce("known", F.lit(False)).alias("known")
     none = F.lit(None).cast("string")
-    sales = sold.groupBy("part", "known", "category_name", "product_id", "seller_id").agg(
-        F.sum("price").cast("decimal(20,2)").alias("revenue"), F.count("price").alias("priced"), F.lit(0).cast("bigint").alias("orders")
+    # summed before the join, which then meets fewer rows
+    sales = items.groupBy("part", "product_id", "seller_id").agg(F.sum("price").alias("revenue"), F.count("price").alias("priced"))
+    sales = sales.join(categories, "product_id", "left").select(
+        "part", known, "category_name", "product_id", "seller_id", F.col("revenue").cast("decimal(20,2)"), "priced", F.lit(0).cast("bigint").alias("orders")
     )
-    orders = sold.where("known").groupBy("part", "known", "category_name").agg(F.count_distinct("order_id").alias("orders")).select(
+    sold = items.join(categories, "product_id", "left").select("part", known, "category_name", "order_id")
+    orders = sold.groupBy("part", "known", "category_name").agg(F.count_distinct("order_id").alias("orders")).select(
         "part", "known", "category_name", none.alias("product_id"), none.alias("seller_id"),
         F.lit(None).cast("decimal(20,2)").alias("revenue"), F.lit(0).cast("bigint").alias("priced"), "orders",
     )
-    return {
-        "months": months.withColumn("part", month_label("month")), "sales": sales.union(orders),
-        "sellers": summaries.seller_sums(items, reviews, "part"),
-    }
+    return sales.union(orders)
+
+
+def _seller_sums(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    reviews = unique_rows(reviews.drop("part"), "order_reviews", "order_id")
+    return summaries.seller_sums(unique_rows(items, "order_items", "order_id"), reviews, "part")
 
 
 def _summarise(sums: dict[str, DataFrame], categories: DataFrame, sellers: DataFrame) -> dict[str, DataFrame]:
@@ -128,46 +145,49 @@ def apply_arrivals(
     """Take the ``arrived`` rows (orders, order_items, order_reviews) into the summaries under ``root``
     and publish them as a new version.  Returns the months that were read and summed again.
 
-    The first call makes the store.  A product counts under the category that it had when its
-    month was last summed.
+    The first call makes the store.  A product counts under the category that it had when the items
+    of its month were last summed.
     """
     published, attempt = versions(spark, root), uuid.uuid4().hex
-    state = {"parts": {}, "orders": []}
+    state = {"rows": {t: {} for t in TABLES}, "sums": {kind: {} for kind in SUMS}}
     if published:
         state = json.loads(fs.read_text(spark, f"{root}/versions/{published[max(published)]}"))
-
-    key = F.rtrim("order_id").alias("key")
-    month = F.coalesce(month_label("purchase_timestamp"), F.lit(UNDATED))
-    arrived["orders"].select(key, month.alias("part")).distinct().write.mode("error").parquet(f"{root}/orders/{attempt}")
-    indexed = [*state["orders"], attempt]
-    index = spark.read.schema("key string, part string").parquet(*(f"{root}/orders/{a}" for a in indexed)).distinct()
-
-    waiting = {part: a for part, a in state["parts"].items() if part == WAITING}
-    affected = set(waiting)
-    for table in TABLES:
-        names = schema(table).fieldNames()
-        new = arrived[table].select(*names).union(_parts(spark, f"{root}/rows/{table}", _row_schema(table), waiting).select(*names))
-        placed = new.withColumn("key", key).join(index, "key", "left").select(*names, F.coalesce("part", F.lit(WAITING)).alias("part"))
-        _write_parts(placed, f"{root}/arrived/{table}/{attempt}")
-        affected |= {n.removeprefix("part=") for n in fs.list_names(spark, f"{root}/arrived/{table}/{attempt}") if n.startswith("part=")}
-
-    before = {part: a for part, a in state["parts"].items() if part in affected and part != WAITING}
-    now, rows = dict.fromkeys(affected, attempt), {}
-    for table in TABLES:
-        old = _parts(spark, f"{root}/rows/{table}", _row_schema(table), before)
-        new = _parts(spark, f"{root}/arrived/{table}", _row_schema(table), now)
-        _write_parts(old.unionByName(new).distinct(), f"{root}/rows/{table}/{attempt}")
-        rows[table] = _parts(spark, f"{root}/rows/{table}", _row_schema(table), now)
-    for kind, sums in _partial_sums(rows, products).items():
-        _write_parts(sums.to(StructType.fromDDL(SUMS[kind])), f"{root}/sums/{kind}/{attempt}")
-
-    parts = state["parts"] | now
-    every = {kind: _parts(spark, f"{root}/sums/{kind}", ddl, parts) for kind, ddl in SUMS.items()}
+    rows, sums = state["rows"], state["sums"]
+
+    def stored(table: str, parts: set[str]) -> DataFrame:
+        held = {part: attempts for part, attempts in rows[table].items() if part in parts}
+        return _parts(spark, f"{root}/rows/{table}", _row_schema(table), held)
+
+    touched, months = {}, None
+    for table, names in TABLES.items():
+        new = arrived[table].select(*names)
+        again = {part for part, attempts in rows[table].items() if part == WAITING or len(attempts) >= MOST_FOLDERS}
+        if again:
+            new = new.union(stored(table, again).select(*names)).distinct()
+        if table == "orders":
+            placed = new.withColumn("part", F.coalesce(month_label("purchase_timestamp"), F.lit(UNDATED)))
+        else:
+            placed = new.withColumn("key", F.rtrim("order_id")).join(months, "key", "left").select(*names, F.coalesce("part", F.lit(WAITING)).alias("part"))
+        came = _write_parts(placed, f"{root}/rows/{table}", attempt)
+        rows[table] = {part: attempts for part, attempts in rows[table].items() if part not in again}
+        rows[table] |= {part: [*rows[table].get(part, []), attempt] for part in came}
+        touched[table] = came | again
+        if table == "orders":
+            months = stored(table, set(rows[table])).select(F.rtrim("order_id").alias("key"), "part").repartition("key").distinct()
+
+    make = {"months": _month_sums, "sales": lambda items: _sale_sums(items, products), "sellers": _seller_sums}
+    for kind, tables in SOURCES.items():
+        affected = set().union(*(touched[t] for t in tables))
+        summed = make[kind](*(stored(t, affected) for t in tables)).to(StructType.fromDDL(SUMS[kind]))
+        there = _write_parts(summed, f"{root}/sums/{kind}", attempt) & affected
+        sums[kind] = {part: a for part, a in sums[kind].items() if part not in affected} | {part: [attempt] for part in there}
+
+    every = {kind: _parts(spark, f"{root}/sums/{kind}", ddl, sums[kind]) for kind, ddl in SUMS.items()}
     for name, summary in _summarise(every, categories, sellers).items():
         summary.write.mode("error").parquet(f"{root}/summaries/{name}/{attempt}")
-    fs.touch(spark, f"{root}/versions/{attempt}", json.dumps({"parts": parts, "orders": indexed}))
+    fs.touch(spark, f"{root}/versions/{attempt}", json.dumps(state))
     fs.touch(spark, f"{root}/_published/{max(published, default=0) + 1}.{attempt}")
-    return sorted(affected)
+    return sorted(set().union(*touched.values()))
 
 
 def changed_rows(spark: SparkSession, root: str, since: int = 1) -> DataFrame:

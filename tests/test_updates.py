@@ -57,3 +57,26 @@ def test_deliveries_add_up_to_a_full_computation(spark, scratch, monkeypatch):
     changed = {(r["summary_name"], r["summary_key"]): r["changed"] for r in updates.changed_rows(spark, scratch).collect()}
     assert changed["monthly_sales", "2018-03"] and not changed["monthly_sales", "2018-01"]
     assert changed["seller_performance", "s1"] and not changed["seller_performance", "s2"]
+
+
+def test_a_delivery_is_stored_beside_older_rows_and_later_merged(spark, scratch, monkeypatch):
+    make = lambda **rows: {t: table(spark, t, rows.get(t, [])) for t in updates.TABLES}
+    given = table(spark, "products", [("p1", "casa")]), table(spark, "product_categories", []), table(spark, "sellers", [("s1", None, None, "SP")])
+    first = make(
+        orders=[(o, "c1", "delivered", day("2018-01-05 00:00:00")) for o in ("o1", "o2")],
+        order_items=[(o, 1, "p1", "s1", None, D("5.00"), D("1.00")) for o in ("o1", "o2")],
+    )
+    review = make(order_reviews=[("r1", "o1", 4)])
+    stored = lambda path: spark.read.schema("part string, attempt string").parquet(f"{scratch}/{path}")
+    updates.apply_arrivals(spark, scratch, first, *given)
+    sales = stored("sums/sales").count()
+    assert updates.apply_arrivals(spark, scratch, review, *given) == ["2018-01"]
+    # a review neither writes the items of its month again nor sums their sales again
+    assert stored("rows/order_items").count() == 2 and stored("sums/sales").count() == sales
+
+    monkeypatch.setattr(updates, "MOST_FOLDERS", 1)
+    updates.apply_arrivals(spark, scratch, review, *given)
+    newest = list(updates.versions(spark, scratch).values())[-1]
+    assert {t: stored(f"rows/{t}").where(f"attempt = '{newest}'").count() for t in updates.TABLES} == {"orders": 2, "order_items": 2, "order_reviews": 1}
+    seller = updates.read_summary(spark, scratch, "seller_performance").first()
+    assert (seller["total_orders"], seller["total_revenue"], seller["review_count"]) == (2, D("10.00"), 1)
