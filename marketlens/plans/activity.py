peak_concurrency: follow each log line in one pass

Symptom: Finding the busiest moments wrote 305 MB and read 406 MB of shuffle data for a 0.04 GB statement log.
Evidence: The plan had 15 exchanges. The log was read and cleared of repeats twice, and the start and end of every statement were shuffled by time, then by minute, then joined to what earlier minutes carried over.
Fix: After repeats are removed, a line is sent once to the minute in which it ends, and to that in which it begins if that is another. Each server and minute is reduced to one row there, and what earlier minutes carry over is added to these few rows.
Effect: at 1 GB of input CPU 978 -> 507 s, shuffle 3.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.26 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 679 -> 1242 MB; at 6 GB of input CPU 4599 -> 1778 s, shuffle 19.86 -> 6.74 GB, spill 1.26 -> 0.00 GB, read 2.69 -> 1.54 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1208 -> 1342 MB; with hot keys, at 1 GB of input CPU 962 -> 418 s, shuffle 3.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.26 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 679 -> 1242 MB.

@@ -39,25 +39,35 @@ def peak_concurrency(query_log: DataFrame) -> DataFrame:
     A statement runs from ``exec_time_ms`` before its line's time up to, but not at, that time;
     without a positive duration it never runs.  It counts in every hour that it reaches.
     """
+    ran = (F.col("exec_time_ms") * 1000).cast("bigint")
     lines = dedupe_query_log(query_log.select("entry_id", "server_id", "ts", "exec_time_ms")).select(
-        "server_id", _micros("ts").alias("end"), (F.col("exec_time_ms") * 1000).cast("bigint").alias("ran")
+        "server_id", _micros("ts").alias("end"), F.when(ran > 0, _micros("ts") - ran).alias("begin")
+    ).dropna(subset=["server_id", "end"])
+    # a line goes to the minute in which it ends, and to that in which it begins if that is another
+    minutes = F.array_distinct(F.array(_slice("end", MINUTE), F.coalesce(_slice("begin", MINUTE), _slice("end", MINUTE))))
+    dealt = lines.withColumn("slice", F.explode(minutes)).repartition("server_id", "slice")
+    step = lambda at, change, ends: F.struct(F.col(at).alias("at"), change.alias("change"), F.lit(ends).alias("lines"))
+    ended = F.when(F.col("begin").isNull(), 0).otherwise(-1)
+    steps = dealt.select("server_id", "slice", F.inline(F.array(step("begin", F.lit(1), 0), step("end", ended, 1))))
+    changes = steps.where(_slice("at", MINUTE) == F.col("slice")).groupBy("server_id", "slice", "at").agg(
+        F.sum("change").alias("change"), F.sum("lines").alias("lines")
     )
-    hours = lines.groupBy("server_id", _slice("end", HOUR).alias("hour")).agg(F.count(F.lit(1)).alias("statements"))
-    step = lambda at, change: F.struct(at.alias("at"), F.lit(change).alias("change"))
-    steps = lines.where("ran > 0").select("server_id", F.inline(F.array(step(F.col("end") - F.col("ran"), 1), step(F.col("end"), -1))))
-    # every hour is looked at from its first instant on
-    steps = steps.union(hours.select("server_id", "hour", F.lit(0)))
-    changes = steps.groupBy("server_id", "at").agg(F.sum("change").alias("change")).withColumn("slice", _slice("at", MINUTE))
 
+    so_far = Window.partitionBy("server_id", "slice").orderBy("at")
+    most = lambda running, at: F.struct(running.alias("peak"), (-at).alias("before"))
+    slices = changes.withColumn("running", F.sum("change").over(so_far)).groupBy("server_id", "slice").agg(
+        F.sum("change").alias("change"), F.sum("lines").alias("lines"), F.min("at").alias("first"),
+        F.max(most(F.col("running"), F.col("at"))).alias("most"),
+    )
     before = Window.partitionBy("server_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = changes.groupBy("server_id", "slice").agg(F.sum("change").alias("change")).select(
-        "server_id", "slice", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried")
+    carried, hour = F.col("carried"), _slice("slice", HOUR)
+    # what still runs as an hour begins counts from its first instant on, until the first change
+    at_start = F.when(F.col("first") > hour, most(carried, hour))
+    peaks = slices.withColumn("carried", F.coalesce(F.sum("change").over(before), F.lit(0))).groupBy("server_id", hour.alias("hour")).agg(
+        F.sum("lines").alias("statements"), F.min_by(at_start, "slice").alias("at_start"),
+        F.max(most(F.col("most.peak") + carried, -F.col("most.before"))).alias("most"),
     )
-    so_far = Window.partitionBy("server_id", "slice").orderBy("at")
-    running = changes.withColumn("running", F.sum("change").over(so_far)).join(carried, ["server_id", "slice"])
-    most = F.max(F.struct((F.col("running") + F.col("carried")).alias("peak"), (-F.col("at")).alias("before"))).alias("most")
-    peaks = running.groupBy("server_id", _slice("at", HOUR).alias("hour")).agg(most)
-    return hours.join(peaks, ["server_id", "hour"]).withColumn("at", -F.col("most.before")).select(
+    return peaks.where("statements > 0").withColumn("most", F.greatest("most", "at_start")).withColumn("at", -F.col("most.before")).select(
         "server_id", _time("hour").alias("hour"), "statements", F.col("most.peak").alias("peak"), _time("at").alias("peak_at")
     )
 

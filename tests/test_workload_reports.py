@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from marketlens.plans import workload
+from marketlens.plans import activity, workload
 from marketlens.sources.tables import schema
 
 T = datetime(2019, 10, 1, 12, 0)
@@ -114,3 +114,31 @@ def test_log_lines_are_dealt_out_before_repeats_are_removed(spark, capsys):
     workload.dedupe_query_log(log.union(log)).explain()
     below = capsys.readouterr().out.split("Exchange hashpartitioning(entry_id")
     assert len(below) == 2 and "Aggregate" not in below[1]
+
+
+def test_peak_concurrency_shuffles_log_lines_twice(spark, capsys):
+    """Once by entry_id and once by server and minute; then one small row per minute is left."""
+    at = lambda text: datetime.fromisoformat(f"2024-05-01 {text}")
+    lines = [
+        (1, "a", at("10:00:30"), D("60000.000")),  # began in the hour before, in which no line ends
+        (2, "a", at("10:00:20"), D("10000.000")),
+        (2, "a", at("10:00:20"), D("10000.000")),
+        (3, "a", at("10:00:10"), D("5000.000")),  # ends as the one above begins
+        (4, "a", at("12:30:00"), D("7200000.000")),
+        (5, "a", at("11:30:00"), D("0.000")),
+        (6, "a", at("11:40:00"), None),
+        (7, "a", at("12:00:00"), D("60000.000")),
+        (8, "b", at("10:00:00"), D("-1.000")),
+        (9, None, at("10:00:00"), D("5.000")),
+        (10, "b", None, D("5.000")),
+        (11, "c", at("14:00:30"), D("60000.000")),
+    ]
+    log = spark.createDataFrame(lines, "entry_id long, server_id string, ts timestamp_ntz, exec_time_ms decimal(12,3)")
+    found = activity.peak_concurrency(log)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 3
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", at("10:00:00"), 3, 2, at("10:00:05")), ("a", at("11:00:00"), 2, 2, at("11:59:00")),
+        ("a", at("12:00:00"), 2, 1, at("12:00:00")), ("b", at("10:00:00"), 1, 0, at("10:00:00")),
+        ("c", at("14:00:00"), 1, 1, at("14:00:00")),
+    ]
