@@ -28,6 +28,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -159,21 +160,27 @@ def apply_arrivals(
         return _parts(spark, f"{root}/rows/{table}", _row_schema(table), held)
 
     touched, months = {}, None
-    for table, names in TABLES.items():
-        new = arrived[table].select(*names)
-        again = {part for part, attempts in rows[table].items() if part == WAITING or len(attempts) >= MOST_FOLDERS}
-        if again:
-            new = new.union(stored(table, again).select(*names)).distinct()
-        if table == "orders":
-            placed = new.withColumn("part", F.coalesce(month_label("purchase_timestamp"), F.lit(UNDATED)))
-        else:
-            placed = new.withColumn("key", F.rtrim("order_id")).join(months, "key", "left").select(*names, F.coalesce("part", F.lit(WAITING)).alias("part"))
-        came = _write_parts(placed, f"{root}/rows/{table}", attempt)
-        rows[table] = {part: attempts for part, attempts in rows[table].items() if part not in again}
-        rows[table] |= {part: [*rows[table].get(part, []), attempt] for part in came}
-        touched[table] = came | again
-        if table == "orders":
-            months = stored(table, set(rows[table])).select(F.rtrim("order_id").alias("key"), "part").repartition("key").distinct()
+    try:
+        for table, names in TABLES.items():
+            new = arrived[table].select(*names)
+            again = {part for part, attempts in rows[table].items() if part == WAITING or len(attempts) >= MOST_FOLDERS}
+            if again:
+                new = new.union(stored(table, again).select(*names)).distinct()
+            if table == "orders":
+                placed = new.withColumn("part", F.coalesce(month_label("purchase_timestamp"), F.lit(UNDATED)))
+            else:
+                placed = new.withColumn("key", F.rtrim("order_id")).join(months, "key", "left").select(*names, F.coalesce("part", F.lit(WAITING)).alias("part"))
+            came = _write_parts(placed, f"{root}/rows/{table}", attempt)
+            rows[table] = {part: attempts for part, attempts in rows[table].items() if part not in again}
+            rows[table] |= {part: [*rows[table].get(part, []), attempt] for part in came}
+            touched[table] = came | again
+            if table == "orders":
+                # all orders ever stored: read once for items and reviews
+                months = stored(table, set(rows[table])).select(F.rtrim("order_id").alias("key"), "part").repartition("key").distinct()
+                months.persist(StorageLevel.DISK_ONLY)
+    finally:
+        if months is not None:
+            months.unpersist()
 
     make = {"months": _month_sums, "sales": lambda items: _sale_sums(items, products), "sellers": _seller_sums}
     for kind, tables in SOURCES.items():

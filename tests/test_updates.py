@@ -80,3 +80,26 @@ def test_a_delivery_is_stored_beside_older_rows_and_later_merged(spark, scratch,
     assert {t: stored(f"rows/{t}").where(f"attempt = '{newest}'").count() for t in updates.TABLES} == {"orders": 2, "order_items": 2, "order_reviews": 1}
     seller = updates.read_summary(spark, scratch, "seller_performance").first()
     assert (seller["total_orders"], seller["total_revenue"], seller["review_count"]) == (2, D("10.00"), 1)
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_stored_orders_are_read_once_per_delivery(spark, scratch, monkeypatch, fails):
+    """Items and reviews find their months in one lookup, which is released also if a write fails."""
+    given = (table(spark, t, []) for t in ("products", "product_categories", "sellers"))
+    arrived = {t: table(spark, t, []) for t in updates.TABLES} | {"orders": table(spark, "orders", [("o1", "c1", None, None)])}
+    plans, write = {}, updates._write_parts
+
+    def watched(rows, folder, attempt):
+        plans[folder.removeprefix(f"{scratch}/")] = rows._jdf.queryExecution().executedPlan().toString()
+        if fails and folder.endswith("order_reviews"):
+            raise OSError("stopped")
+        return write(rows, folder, attempt)
+
+    monkeypatch.setattr(updates, "_write_parts", watched)
+    if fails:
+        with pytest.raises(OSError):
+            updates.apply_arrivals(spark, scratch, arrived, *given)
+    else:
+        updates.apply_arrivals(spark, scratch, arrived, *given)
+    assert all("InMemoryTableScan" in plans[f"rows/{t}"] for t in ("order_items", "order_reviews"))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
